@@ -34,6 +34,10 @@ CASES = [
     ("alerts_report", landed.alerts_report, landed.ALERTS_REPORT_SQL, []),
     ("alerts_company", landed.alerts_with_company_job, landed.ALERTS_WITH_COMPANY_SQL, []),
     ("landed_fact", landed.fact_tick_events_job, landed.FACT_TICK_EVENTS_SQL, []),
+    ("landed_vwap_fact", landed.fact_vwap_job, landed.FACT_VWAP_SQL, ["processed_at"]),
+    ("landed_alerts", landed.agg_alerts_job, landed.AGG_ALERTS_SQL, ["processed_at"]),
+    ("landed_summary", landed.landed_daily_summary_job, landed.LANDED_DAILY_SUMMARY_SQL, []),
+    ("decode_rejects", feed.decode_rejects_job, feed.DECODE_REJECTS_SQL, []),
 ]
 
 

@@ -26,6 +26,8 @@ m AS (
   SELECT kafka_partition, kafka_offset, msg_value AS v, broker_time,
          CASE WHEN msg_value IS NOT NULL AND json_valid(msg_value) THEN json_type(msg_value) END AS jt
   FROM tick_messages
+), f0 AS (
+  SELECT kafka_partition, kafka_offset, jt, CASE WHEN jt = 'OBJECT' THEN v END AS v FROM m
 ), f AS (
   SELECT *,
     json_type(v, '$.symbol') AS sym_t, json_extract_string(v, '$.symbol') AS sym,
@@ -36,7 +38,7 @@ m AS (
     json_type(v, '$.ask') AS a_t, json_extract_string(v, '$.ask') AS a_s,
     json_type(v, '$.spread') AS s_t, json_extract_string(v, '$.spread') AS s_s,
     json_type(v, '$.source') AS src_t, json_extract_string(v, '$.source') AS src
-  FROM m WHERE jt = 'OBJECT'
+  FROM f0 WHERE jt = 'OBJECT'
 ), g AS (
   SELECT *,
     CASE WHEN ts_t = 'VARCHAR' AND regexp_matches(ts_s, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$')
@@ -143,3 +145,19 @@ def derived_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """JSON values for the enriched, VWAP and alert topics from the tick history."""
     use_utc(spark)
     return derived_records(tables.trade_ticks(spark, data_dir))
+
+
+DECODE_REJECTS_SQL = f"""
+WITH {_DECODE_FIELDS_SQL.strip()}
+SELECT m.kafka_partition, m.kafka_offset,
+       CASE WHEN m.v IS NULL THEN 'null_value'
+            WHEN m.jt IS NULL OR m.jt <> 'OBJECT' THEN 'not_json'
+            WHEN coalesce(g.sym_t, 'NULL') = 'NULL' OR coalesce(g.ts_t, 'NULL') = 'NULL'
+              OR coalesce(g.p_t, 'NULL') = 'NULL' OR coalesce(g.v_t, 'NULL') = 'NULL' THEN 'missing_field'
+            ELSE 'bad_value' END AS reason,
+       m.v AS raw_value
+FROM m
+LEFT JOIN g ON g.kafka_partition = m.kafka_partition AND g.kafka_offset = m.kafka_offset
+LEFT JOIN accepted a ON a.kafka_partition = m.kafka_partition AND a.kafka_offset = m.kafka_offset
+WHERE a.kafka_offset IS NULL
+"""

@@ -230,3 +230,56 @@ WHERE topic = 'enriched-ticks' AND record_date = DATE '{DEFAULT_DATE}' AND rt IS
   AND (line ->> '$.symbol') IS NOT NULL AND try_cast(line ->> '$.price' AS DOUBLE) IS NOT NULL
   AND try_cast(line ->> '$.volume' AS BIGINT) IS NOT NULL
 """
+
+FACT_VWAP_SQL = f"""
+WITH {_LANDED_SQL.strip()},
+v AS (
+  SELECT *,
+    CASE WHEN regexp_matches(line ->> '$.window_start', '^\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,9}})?(Z|[+-]\\d{{2}}:\\d{{2}})$')
+         THEN try_cast(line ->> '$.window_start' AS TIMESTAMPTZ) END AS ws,
+    CASE WHEN regexp_matches(line ->> '$.window_end', '^\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,9}})?(Z|[+-]\\d{{2}}:\\d{{2}})$')
+         THEN try_cast(line ->> '$.window_end' AS TIMESTAMPTZ) END AS we
+  FROM recs WHERE topic = 'vwap-ticks' AND record_date = DATE '{DEFAULT_DATE}' AND rt IS NOT NULL
+    AND (line ->> '$.symbol') IS NOT NULL
+)
+SELECT line ->> '$.symbol' AS symbol, CAST(timezone('UTC', rt) AS DATE) AS trade_date, ws AS window_start_ts,
+       we AS window_end_ts,
+       floor(try_cast(line ->> '$.vwap' AS DOUBLE) * 10000 + 0.5) / 10000 AS vwap_usd,
+       floor(try_cast(line ->> '$.high' AS DOUBLE) * 10000 + 0.5) / 10000 AS high_usd,
+       floor(try_cast(line ->> '$.low' AS DOUBLE) * 10000 + 0.5) / 10000 AS low_usd,
+       try_cast(line ->> '$.total_volume' AS BIGINT) AS total_volume,
+       try_cast(line ->> '$.tick_count' AS BIGINT) AS tick_count,
+       NULL AS processed_at
+FROM v
+"""
+
+AGG_ALERTS_SQL = f"""
+SELECT *, NULL AS processed_at FROM ({ALERTS_REPORT_SQL.replace("WHERE topic = 'alerts'", f"WHERE topic = 'alerts' AND record_date = DATE '{DEFAULT_DATE}'")}) a
+"""
+
+LANDED_DAILY_SUMMARY_SQL = f"""
+WITH {_LANDED_SQL.strip()},
+f AS (
+  SELECT line ->> '$.symbol' AS symbol, rt, file_path, line_no, CAST(timezone('UTC', rt) AS DATE) AS trade_date,
+         floor(try_cast(line ->> '$.price' AS DOUBLE) * 10000 + 0.5) / 10000 AS p,
+         try_cast(line ->> '$.volume' AS BIGINT) AS volume,
+         try_cast(line ->> '$.spread_bps' AS DOUBLE) AS spread_bps
+  FROM recs
+  WHERE topic = 'enriched-ticks' AND record_date = DATE '{DEFAULT_DATE}' AND rt IS NOT NULL
+    AND (line ->> '$.symbol') IS NOT NULL AND try_cast(line ->> '$.price' AS DOUBLE) IS NOT NULL
+    AND try_cast(line ->> '$.volume' AS BIGINT) IS NOT NULL
+), a AS (
+  SELECT trade_date, symbol,
+         arg_min(p, (rt, file_path, line_no)) AS open_price, max(p) AS high_price, min(p) AS low_price,
+         arg_max(p, (rt, file_path, line_no)) AS close_price,
+         CAST(sum(volume) AS BIGINT) AS total_volume,
+         CAST(sum(CAST(p AS DECIMAL(18,4))) AS DOUBLE) / count(p) AS avg_price,
+         CAST(sum(CAST(spread_bps AS DECIMAL(18,4))) AS DOUBLE) / count(spread_bps) AS avg_spread_bps,
+         CAST(count(*) AS BIGINT) AS tick_count
+  FROM f GROUP BY trade_date, symbol
+)
+SELECT *, floor((high_price - low_price) * 10000 + 0.5) / 10000 AS price_range,
+       CASE WHEN open_price <> 0 THEN floor((floor((high_price - low_price) * 10000 + 0.5) / 10000) / open_price * 100 * 10000 + 0.5) / 10000 END AS price_range_pct,
+       CASE WHEN open_price <> 0 THEN floor((close_price - open_price) / open_price * 100 * 10000 + 0.5) / 10000 END AS session_return
+FROM a
+"""
