@@ -14,6 +14,10 @@ symbol, possibly a third of all ticks, into a single task. Instead:
    price (one warm-up row makes it exact), or an Arrow-batched pandas function
    for the volume average, started from the warm-up rows.
 
+When the largest symbol fits in one range (a small aggregate measures it), no
+ranks are needed: each symbol is one group, ordered inside its task, which is
+bounded by the same row limit. Otherwise:
+
 The average decays by 0.9 per row, so a range started ``warmup`` rows early
 agrees with the sequential value. The exact job also checks every boundary:
 the state reached after a range's warm-up must equal, bit for bit, the state
@@ -114,11 +118,15 @@ def previous_value(
 ) -> DataFrame:
     """Each row's preceding ``column`` within ``key`` in ``order``; null first.
 
-    Runs entirely in the JVM: a ``lag`` window over bounded ranges, each with
-    its predecessor's last row as a single warm-up row.
+    Runs entirely in the JVM: a ``lag`` window per symbol when every symbol fits
+    in ``range_rows``, else over bounded ranges, each with its predecessor's
+    last row as a single warm-up row.
     """
-    positioned = with_positions(df, key=key, order=order)
     size = range_rows or config.MAX_RANGE_ROWS
+    if largest_group_rows(df, key) <= size:
+        whole = Window.partitionBy(key).orderBy(*order)
+        return df.withColumn(alias, F.lag(column).over(whole))
+    positioned = with_positions(df, key=key, order=order)
     ranged = with_ranges(positioned, range_rows=size, warmup=1)
     w = Window.partitionBy(key, "_range").orderBy("_pos")
     return (
@@ -182,8 +190,26 @@ def _ema_function(key: str, price: str, volume: str, alpha: float, schema: T.Str
     return run
 
 
-def _scan(df: DataFrame, key: str, price: str, volume: str, alpha: float, range_rows: int, warmup: int):
-    positioned = with_positions(df, key=key)
+def _whole_group_function(price: str, volume: str, alpha: float, order: tuple[str, ...]):
+    decay = 1.0 - alpha
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(list(order), kind="stable").reset_index(drop=True)
+        vols = pdf[volume].astype("float64").tolist()
+        avg = [0.0] * len(vols)
+        state = math.nan
+        for i, v in enumerate(vols):
+            a = state if (state == state and state != 0.0) else v
+            avg[i] = a
+            state = decay * a + alpha * v
+        return pdf.assign(prev_price=pdf[price].astype("float64").shift(1), avg_volume=avg)
+
+    return run
+
+
+def _scan(df: DataFrame, key: str, price: str, volume: str, alpha: float, range_rows: int, warmup: int,
+          order: tuple[str, ...] = ORDER):
+    positioned = with_positions(df, key=key, order=order)
     ranged = with_ranges(positioned, range_rows=range_rows, warmup=warmup)
     schema = _ema_schema(ranged, key)
     fn = _ema_function(key, price, volume, alpha, schema)
@@ -200,17 +226,26 @@ def volume_average(
     warmup: int = config.EMA_WARMUP_EXACT,
     range_rows: int | None = None,
     verify: bool = True,
+    order: tuple[str, ...] = ORDER,
 ) -> DataFrame:
     """Add ``prev_price`` and ``avg_volume``, the average each row is compared with.
 
-    Per symbol in ``(event_time, tick_id)`` order, across days without reset:
+    Per symbol in ``order`` (by default ``(event_time, tick_id)``), across days without reset:
     ``a`` is the stored average, or the row's own volume when none is stored or
     it is 0; the row sees ``a``, then ``(1 - alpha) * a + alpha * volume`` is
-    stored. With ``verify`` the result equals the sequential recurrence
-    exactly; without it each range is started from ``warmup`` earlier rows.
+    stored. A symbol larger than ``range_rows`` (default: the memory bound of
+    one Python call) is split into ranges; with ``verify`` the result then still
+    equals the sequential recurrence exactly, without it each range is started
+    from ``warmup`` earlier rows.
     """
-    size = range_rows or choose_range_rows(ticks, key, warmup)
-    scanned = _scan(ticks, key, price, volume, alpha, size, warmup)
+    size = range_rows or config.MAX_RANGE_ROWS
+    if largest_group_rows(ticks, key) <= size:
+        schema = T.StructType(
+            [T.StructField(f.name, f.dataType, True) for f in ticks.schema.fields]
+            + [T.StructField("prev_price", T.DoubleType()), T.StructField("avg_volume", T.DoubleType())]
+        )
+        return ticks.groupBy(key).applyInPandas(_whole_group_function(price, volume, alpha, order), schema)
+    scanned = _scan(ticks, key, price, volume, alpha, size, warmup, order)
     internal = ["_pos", "_range", "_summary", "_start", "_end"]
     if not verify:
         return scanned.where(~F.col("_summary")).drop(*internal)
@@ -230,7 +265,7 @@ def volume_average(
         return rows
     # Recompute the affected symbols sequentially, each in a single range.
     redo_input = ticks.join(broken, on=key, how="left_semi")
-    redo = _scan(redo_input, key, price, volume, alpha, 1 << 62, 0)
+    redo = _scan(redo_input, key, price, volume, alpha, 1 << 62, 0, order)
     redo = redo.where(~F.col("_summary")).drop(*internal)
     kept = rows.join(broken, on=key, how="left_anti")
     return kept.unionByName(redo)

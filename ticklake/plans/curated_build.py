@@ -106,66 +106,88 @@ def build_day(
     a reason. Returns ``table_name, row_count``: the rows produced from this
     date's folder.
     """
+    per_date = _build(spark, lines, symbols, [processing_date], root, database)
+    return spark.createDataFrame([(t, n) for _d, t, n in per_date], "table_name string, row_count bigint")
+
+
+def build_dates(
+    spark: SparkSession,
+    lines: DataFrame,
+    symbols: DataFrame,
+    processing_dates: list[str],
+    root: str,
+    *,
+    database: str = "curated",
+) -> DataFrame:
+    """Build the curated tables for several landed dates in one pass.
+
+    Equivalent to building each date in turn: every trade date the folders
+    touch is rewritten from all built folders that hold it. Returns
+    ``record_date, table_name, row_count``: the rows produced from each folder.
+    """
+    per_date = _build(spark, lines, symbols, processing_dates, root, database)
+    return spark.createDataFrame(per_date, "record_date date, table_name string, row_count bigint")
+
+
+def _build(spark, lines, symbols, processing_dates, root, database) -> list[tuple]:
     use_utc(spark)
-    day = dt.date.fromisoformat(processing_date)
-    day_lines = lines.where(F.col("record_date") == F.lit(day))
+    days = sorted({dt.date.fromisoformat(str(d)) for d in processing_dates})
+    day_lines = lines.where(F.col("record_date").isin(days))
     root = root.rstrip("/")
 
-    counts: list[tuple[str, int]] = []
-    dim = curated.dim_symbols(symbols)
-    warehouse.write_table(dim, f"{root}/dim_symbols")
-    counts.append(("dim_symbols", int(spark.read.schema(DIM_SCHEMA).parquet(f"{root}/dim_symbols").count())))
+    counts: list[tuple] = []
+    warehouse.write_table(curated.dim_symbols(symbols), f"{root}/dim_symbols")
+    n_symbols = int(symbols.count())
+    counts.extend((d, "dim_symbols", n_symbols) for d in days)
 
     rejects = landing.rejected_lines(day_lines)
     warehouse.write_table(rejects, f"{root}/_rejects", partition_by=("record_date",))
 
-    # The folder's manifest: trade dates and symbols per topic, with line counts.
+    # The folders' manifest: trade dates and symbols per topic, with line counts.
     manifest = None
     for topic in config.DERIVED_TOPICS:
-        part = _accepted(day_lines, topic).groupBy("trade_date", "symbol").agg(
+        part = _accepted(day_lines, topic).groupBy("record_date", "trade_date", "symbol").agg(
             F.count(F.lit(1)).cast("bigint").alias("lines")
-        ).select(F.lit(topic).alias("topic"), "trade_date", "symbol", "lines")
+        ).select(F.lit(topic).alias("topic"), "trade_date", "symbol", "lines", "record_date")
         manifest = part if manifest is None else manifest.unionByName(part)
-    manifest = manifest.withColumn("record_date", F.lit(day))
     warehouse.write_table(manifest, f"{root}/_manifest", partition_by=("record_date",))
     all_manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root}/_manifest")
-    this = all_manifest.where(F.col("record_date") == F.lit(day))
-
-    # Small per-folder figures: a handful of rows per topic and date.
-    touched = this.groupBy("topic").agg(
-        F.collect_set("trade_date").alias("dates"),
-        F.sum("lines").alias("lines"),
-        F.count(F.lit(1)).alias("pairs"),
-    ).collect()
-    by_topic = {r["topic"]: r for r in touched}
 
+    # Small figures: one row per topic, trade date and folder.
+    index = (
+        all_manifest.groupBy("topic", "trade_date", "record_date")
+        .agg(F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("pairs"))
+        .collect()
+    )
+    built = set(days)
     for topic in config.DERIVED_TOPICS:
-        name = TOPIC_TABLE[topic]
-        info = by_topic.get(topic)
-        if info is None or not info["lines"]:
+        mine = [r for r in index if r["topic"] == topic and r["record_date"] in built]
+        lines_here = sum(int(r["lines"]) for r in mine)
+        if not lines_here:
             continue
-        dates = sorted(info["dates"])
-        folders = [
-            r["record_date"]
-            for r in all_manifest.where((F.col("topic") == topic) & F.col("trade_date").isin(dates))
-            .select("record_date").distinct().collect()
-        ]
+        dates = sorted({r["trade_date"] for r in mine})
+        folders = sorted({r["record_date"] for r in index if r["topic"] == topic and r["trade_date"] in dates})
         source = lines.where(F.col("record_date").isin(folders))
+        name = TOPIC_TABLE[topic]
+        _schema, parts, cols = TABLES[name]
         rows = _topic_rows(source, topic).where(F.col("trade_date").isin(dates))
-        schema, parts, cols = TABLES[name]
         warehouse.write_table(rows.select(*cols), f"{root}/{name}", partition_by=parts)
-        counts.append((name, int(info["lines"])))
+        counts.extend(
+            (d, name, sum(int(r["lines"]) for r in mine if r["record_date"] == d))
+            for d in days if any(r["record_date"] == d for r in mine)
+        )
         if topic == config.ENRICHED_TOPIC:
-            fact = landed.landed_tick_fact(source, keep=("file_path", "line_no")).where(F.col("trade_date").isin(dates))
-            summary = daily.daily_summary(
-                fact, tie_cols=("file_path", "line_no"), processed_at=curated.run_stamp()
-            )
-            s_schema, s_parts, s_cols = TABLES["agg_daily_summary"]
+            fact = landed.landed_tick_fact(source, keep=landed.LANDED_ORDER).where(F.col("trade_date").isin(dates))
+            summary = daily.daily_summary(fact, tie_cols=landed.LANDED_ORDER, processed_at=curated.run_stamp())
+            _s, s_parts, s_cols = TABLES["agg_daily_summary"]
             warehouse.write_table(summary.select(*s_cols), f"{root}/agg_daily_summary", partition_by=s_parts)
-            counts.append(("agg_daily_summary", int(info["pairs"])))
+            counts.extend(
+                (d, "agg_daily_summary", sum(int(r["pairs"]) for r in mine if r["record_date"] == d))
+                for d in days if any(r["record_date"] == d for r in mine)
+            )
 
     register_all(spark, root, database=database)
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    return counts
 
 
 def register_all(spark: SparkSession, root: str, *, database: str = "curated") -> list[str]:
@@ -192,8 +214,14 @@ def backfill(
     spark: SparkSession, lines: DataFrame, symbols: DataFrame, root: str, *, database: str = "curated",
     dates: list[str] | None = None,
 ) -> None:
-    """Build every landed date; repeating any date changes nothing."""
-    for day in dates if dates is not None else landed_dates(lines):
+    """Build every landed date (or the given ones, in the given order); repeating any date changes nothing.
+
+    Without ``dates`` all folders are built in one pass.
+    """
+    if dates is None:
+        build_dates(spark, lines, symbols, landed_dates(lines), root, database=database)
+        return
+    for day in dates:
         build_day(spark, lines, symbols, day, root, database=database)
 
 
@@ -234,8 +262,9 @@ def curated_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = tables.landing_lines(spark, data_dir)
     symbols = tables.listed_symbols(spark, data_dir)
     dates = landed_dates(lines)
-    # Newest first, then the oldest again: order and repetition must not matter.
-    backfill(spark, lines, symbols, root, dates=list(reversed(dates)) + dates[:1])
+    backfill(spark, lines, symbols, root)
+    # Rebuild the newest and the oldest date again: repetition must change nothing.
+    backfill(spark, lines, symbols, root, dates=dates[-1:] + dates[:1])
     return table_date_counts(spark, root)
 
 
@@ -290,9 +319,10 @@ def drain_then_curate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = tables.landing_lines(spark, data_dir)
     symbols = tables.listed_symbols(spark, data_dir)
     built = []
-    for day in completed:
-        counts = {r["table_name"]: r["row_count"] for r in build_day(spark, lines, symbols, day, root).collect()}
-        built.append((dt.date.fromisoformat(day), True, int(counts.get("fact_tick_events", 0))))
+    if completed:
+        per_date = _build(spark, lines, symbols, completed, root, "curated")
+        facts = {d: n for d, t, n in per_date if t == "fact_tick_events"}
+        built = [(dt.date.fromisoformat(day), True, int(facts.get(dt.date.fromisoformat(day), 0))) for day in completed]
     done = spark.createDataFrame(built, "run_date date, built boolean, fact_rows bigint")
     all_dates = runs.select("run_date").distinct()
     return all_dates.join(done, on="run_date", how="left").select(

@@ -161,3 +161,29 @@ LEFT JOIN g ON g.kafka_partition = m.kafka_partition AND g.kafka_offset = m.kafk
 LEFT JOIN accepted a ON a.kafka_partition = m.kafka_partition AND a.kafka_offset = m.kafka_offset
 WHERE a.kafka_offset IS NULL
 """
+
+
+MESSAGES_SUMMARY_SQL = f"""
+WITH {_DECODE_FIELDS_SQL.strip()},
+ft AS (
+  SELECT sym AS symbol, event_ts, kafka_partition, kafka_offset, CAST(timezone('UTC', event_ts) AS DATE) AS trade_date,
+         floor(price * 10000 + 0.5) / 10000 AS p, volume,
+         CASE WHEN (coalesce(bid, price) + coalesce(ask, price)) / 2 > 0
+              THEN floor((coalesce(ask, price) - coalesce(bid, price)) / ((coalesce(bid, price) + coalesce(ask, price)) / 2) * 10000 * 10000 + 0.5) / 10000
+              ELSE 0.0 END AS spread_bps
+  FROM accepted
+), agg AS (
+  SELECT trade_date, symbol,
+         arg_min(p, (event_ts, kafka_partition, kafka_offset)) AS open_price, max(p) AS high_price, min(p) AS low_price,
+         arg_max(p, (event_ts, kafka_partition, kafka_offset)) AS close_price,
+         CAST(sum(volume) AS BIGINT) AS total_volume,
+         CAST(sum(CAST(p AS DECIMAL(18,4))) AS DOUBLE) / count(p) AS avg_price,
+         CAST(sum(CAST(spread_bps AS DECIMAL(18,4))) AS DOUBLE) / count(spread_bps) AS avg_spread_bps,
+         CAST(count(*) AS BIGINT) AS tick_count
+  FROM ft GROUP BY trade_date, symbol
+)
+SELECT *, floor((high_price - low_price) * 10000 + 0.5) / 10000 AS price_range,
+       CASE WHEN open_price <> 0 THEN floor((floor((high_price - low_price) * 10000 + 0.5) / 10000) / open_price * 100 * 10000 + 0.5) / 10000 END AS price_range_pct,
+       CASE WHEN open_price <> 0 THEN floor((close_price - open_price) / open_price * 100 * 10000 + 0.5) / 10000 END AS session_return
+FROM agg
+"""

@@ -15,6 +15,10 @@ from ticklake.sources import landing, tables
 
 DEFAULT_DATE = "2026-03-04"
 
+# Order of landed ticks that share an event time: Kafka position when the record
+# carries it, then file and line.
+LANDED_ORDER = ("kafka_partition", "kafka_offset", "file_path", "line_no")
+
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
@@ -136,8 +140,8 @@ def agg_alerts_job(spark: SparkSession, data_dir: str, processing_date: str = DE
 
 def landed_summary(lines: DataFrame) -> DataFrame:
     """The daily summary of the tick fact of some landed lines, ordered by time, file and line."""
-    fact = landed_tick_fact(lines, keep=("file_path", "line_no"))
-    return daily.daily_summary(fact, tie_cols=("file_path", "line_no"))
+    fact = landed_tick_fact(lines, keep=LANDED_ORDER)
+    return daily.daily_summary(fact, tie_cols=LANDED_ORDER)
 
 
 def landed_daily_summary_job(spark: SparkSession, data_dir: str, processing_date: str = DEFAULT_DATE) -> DataFrame:

@@ -50,6 +50,10 @@ REQUIRED_FIELDS = {
 }
 LINE_COLUMNS = ("file_path", "line_no", "topic", "record_date", "line")
 
+# Optional fields of enriched records landed by the raw-topic stream: the message's
+# Kafka position, which orders ticks that share an event time.
+ORDER_FIELDS = (("kafka_partition", T.IntegerType()), ("kafka_offset", L))
+
 
 def is_json_object(line: Column) -> Column:
     """True when the text is a well-formed JSON object."""
@@ -63,6 +67,8 @@ def parse_records(lines: DataFrame, topic: str) -> DataFrame:
     null when every required field is present and the time parses.
     """
     schema = RECORD_SCHEMAS[topic]
+    if topic == config.ENRICHED_TOPIC:
+        schema = T.StructType(schema.fields + [T.StructField(n, t) for n, t in ORDER_FIELDS])
     rec = F.from_json(F.col("line"), schema)
     objs = lines.where((F.col("topic") == topic) & is_json_object(F.col("line")))
     parsed = objs.select(*[c for c in LINE_COLUMNS if c in lines.columns], rec.alias("_r")).select(
@@ -108,10 +114,16 @@ def read_landed_lines(spark: SparkSession, root: str, topic: str | None = None)
     """Landed files under ``root`` as lines with their folder date and line number.
 
     Line numbers follow the read order of each file, which is file order for
-    files that are read whole; landed files are small and never split.
+    files that are read whole; landed files are small and never split. Files
+    are read directly, so point this at folders written by batch jobs, or at a
+    streaming sink only after its queries have stopped.
     """
     path = f"{root.rstrip('/')}/{topic}" if topic else root
-    raw = spark.read.option("recursiveFileLookup", "false").text(path if topic else f"{path}/*")
+    raw = (
+        spark.read.option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.json")
+        .text(path)
+    )
     raw = raw.select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file_path"),
