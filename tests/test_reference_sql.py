@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import assert_same_rows, duck
-from ticklake.plans import feed, history, landed
+from ticklake.plans import end_to_end, feed, history, landed
 
 CASES = [
     ("enrich", history.enrich_ticks_job, history.ENRICH_TICKS_SQL, ["ingested_at"]),
@@ -38,6 +38,7 @@ CASES = [
     ("landed_alerts", landed.agg_alerts_job, landed.AGG_ALERTS_SQL, ["processed_at"]),
     ("landed_summary", landed.landed_daily_summary_job, landed.LANDED_DAILY_SUMMARY_SQL, []),
     ("decode_rejects", feed.decode_rejects_job, feed.DECODE_REJECTS_SQL, []),
+    ("messages_to_curated", end_to_end.messages_to_curated_job, feed.MESSAGES_SUMMARY_SQL, []),
 ]
 
 
