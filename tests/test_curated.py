@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from ticklake.plans import curated_build
+from ticklake.plans import landed as landed_jobs
 from ticklake.session import run_folder
 from ticklake.sources import landing, tables
 
@@ -62,3 +63,38 @@ def test_missing_folder_reads_as_empty_typed_table(spark):
     df = landing.read_landed_day(spark, root, "alerts", "2026-03-15")
     assert df.count() == 0
     assert df.columns == landing.ALERT_SCHEMA.fieldNames()
+
+
+def test_landing_helpers_on_made_up_lines(spark):
+    # Made-up landed lines: a VWAP window in two pieces plus a repeated line,
+    # and an alert whose folder date is the day after its own time.
+    day1, day2 = dt.date(2026, 3, 2), dt.date(2026, 3, 3)
+    piece_a = '{"symbol": "AAPL", "window_start": "2026-03-02T15:00:00+00:00", "vwap": 100.0, "high": 101, "low": 99, "total_volume": 100, "tick_count": 2, "timestamp": "2026-03-02T15:00:16+00:00"}'
+    piece_b = '{"symbol": "AAPL", "window_start": "2026-03-02T15:00:00+00:00", "vwap": 102.0, "high": 103, "low": 100, "total_volume": 300, "tick_count": 1, "timestamp": "2026-03-02T15:00:30+00:00"}'
+    alert = '{"alert_type": "PRICE_SPIKE", "symbol": "AAPL", "timestamp": "2026-03-02T23:59:59+00:00", "severity": "HIGH"}'
+    rows = [
+        ("v/1.json", 1, "vwap-ticks", day1, piece_a),
+        ("v/1.json", 2, "vwap-ticks", day1, piece_b),
+        ("v/2.json", 1, "vwap-ticks", day1, piece_b),
+        ("a/1.json", 1, "alerts", day2, alert),
+    ]
+    lines = spark.createDataFrame(rows, "file_path string, line_no int, topic string, record_date date, line string")
+    merged = landed_jobs.merge_pieces(lines).collect()
+    assert len(merged) == 1
+    m = merged[0]
+    assert (m.pieces, m.total_volume, m.tick_count, m.high, m.low, m.vwap) == (2, 400, 3, 103.0, 99.0, 101.5)
+    mismatched = landed_jobs.date_mismatches(lines).collect()
+    assert [(r.file_path, r.record_day) for r in mismatched] == [("a/1.json", day1)]
+
+
+def test_stream_landed_files_feed_the_build(spark, small_dir):
+    from ticklake.plans import streams
+
+    root, landed = streams.run_enrichment_stream(spark, small_dir)
+    lines = landing.read_landed_lines(spark, f"{root}/enriched-ticks")
+    assert lines.count() == landed.count()
+    assert set(r.topic for r in lines.select("topic").distinct().collect()) == {"enriched-ticks"}
+    out = run_folder(spark, "test-from-stream")
+    curated_build.backfill(spark, lines, tables.listed_symbols(spark, small_dir), out, database="test_stream")
+    facts = curated_build.read_curated(spark, out, "fact_tick_events").count()
+    assert facts == landed.count()

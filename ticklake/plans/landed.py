@@ -82,7 +82,11 @@ FROM d CROSS JOIN t LEFT JOIN c ON c.record_date = d.record_date AND c.dataset =
 
 def landing_date_mismatch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed records whose folder date differs from the UTC date of their own time."""
-    lines = _lines(spark, data_dir)
+    return date_mismatches(_lines(spark, data_dir))
+
+
+def date_mismatches(lines: DataFrame) -> DataFrame:
+    """Lines whose ``record_date`` folder is not the UTC date of the record's own time."""
     objs = lines.where(landing.is_json_object(F.col("line")))
     dated = objs.withColumn("record_day", landing.record_day(F.col("topic")))
     return dated.where(F.col("record_day").isNotNull() & (F.col("record_day") != F.col("record_date"))).select(
@@ -92,7 +96,12 @@ def landing_date_mismatch_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed_vwap_pieces_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed VWAP windows that arrived as several records, merged into one bar each."""
-    lines = _lines(spark, data_dir).where(F.col("topic") == config.VWAP_TOPIC)
+    return merge_pieces(_lines(spark, data_dir))
+
+
+def merge_pieces(lines: DataFrame) -> DataFrame:
+    """VWAP windows landed as two or more distinct records, merged; repeated lines count once."""
+    lines = lines.where(F.col("topic") == config.VWAP_TOPIC)
     distinct_lines = lines.select("topic", "line").distinct()
     recs = landing.parse_records(distinct_lines, config.VWAP_TOPIC)
     recs = recs.where(F.col("symbol").isNotNull()).withColumn("window_start", parse_iso_instant("window_start"))
