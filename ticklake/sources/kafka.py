@@ -63,3 +63,24 @@ def write_topic(records: DataFrame, servers: str, topic: str, *, durable: bool =
         for k, v in PRODUCER_OPTIONS.items():
             writer = writer.option(k, v)
     writer.save()
+
+
+def start_topic_stream(
+    records: DataFrame, servers: str, topic: str, checkpoint: str, *, durable: bool = False
+):
+    """Stream ``value`` (and ``key`` when present) records to a topic with a checkpoint.
+
+    Delivery to Kafka is at least once; derived topics use no acknowledgement
+    settings of their own, the raw topic asks for all replicas.
+    """
+    cols = [c for c in ("key", "value") if c in records.columns]
+    writer = (
+        records.select(*cols).writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("topic", topic)
+        .option("checkpointLocation", checkpoint)
+    )
+    if durable:
+        for k, v in PRODUCER_OPTIONS.items():
+            writer = writer.option(k, v)
+    return writer.start()
