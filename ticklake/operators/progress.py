@@ -41,8 +41,13 @@ def ticks_in_runs(ticks: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def progress_pct(count, expected):
-    """``count / expected`` in percent at one decimal, half up; 0 when nothing is expected."""
-    return F.when(expected > 0, round_half_up(count / expected * F.lit(100.0), 1)).otherwise(F.lit(0.0))
+    """``count / expected`` in percent at one decimal, half up; 0 when nothing is expected.
+
+    Computed as ``floor(count / expected * 1000 + 0.5) / 10``: scaling by 1000 in
+    one step keeps ties at .x5 exactly where the definition puts them.
+    """
+    pct = (F.floor(count / expected * F.lit(1000.0) + F.lit(0.5)) / F.lit(10.0)).cast("double")
+    return F.when(expected > 0, pct).otherwise(F.lit(0.0))
 
 
 def feed_progress(ticks: DataFrame, runs: DataFrame) -> DataFrame:

@@ -486,7 +486,7 @@ a AS (
   FROM m GROUP BY run_id, symbol
 )
 SELECT a.run_id, a.symbol, a.tick_count, r.rounds_expected AS total_ticks,
-       CASE WHEN r.rounds_expected > 0 THEN floor(a.tick_count / r.rounds_expected * 100 * 10 + 0.5) / 10 ELSE 0.0 END AS progress_pct,
+       CASE WHEN r.rounds_expected > 0 THEN floor(a.tick_count / r.rounds_expected * 1000 + 0.5) / 10 ELSE 0.0 END AS progress_pct,
        a.first_tick, a.last_tick,
        floor((epoch_us(a.last_tick) - epoch_us(a.first_tick)) / 1000000.0 * 10 + 0.5) / 10 AS elapsed_seconds
 FROM a JOIN feed_runs r USING (run_id)

@@ -296,3 +296,18 @@ SELECT *, floor((high_price - low_price) * 10000 + 0.5) / 10000 AS price_range,
        CASE WHEN open_price <> 0 THEN floor((close_price - open_price) / open_price * 100 * 10000 + 0.5) / 10000 END AS session_return
 FROM a
 """
+
+LANDED_TICKS_VWAP_SQL = f"""
+WITH fact AS ({FACT_TICK_EVENTS_SQL}),
+b AS (SELECT *, epoch_us(event_timestamp) AS us FROM fact),
+w AS (SELECT *, us - ((us % 10000000) + 10000000) % 10000000 AS ws FROM b)
+SELECT symbol, CAST(make_timestamp(ws) AS DATE) AS trade_date, make_timestamp(ws) AS window_start_ts,
+       make_timestamp(ws + 10000000) AS window_end_ts,
+       CASE WHEN sum(volume) > 0
+            THEN floor(CAST(sum(CAST(price_usd AS DECIMAL(18,4)) * volume) AS DOUBLE) / CAST(sum(volume) AS DOUBLE) * 10000 + 0.5) / 10000
+            ELSE 0.0 END AS vwap_usd,
+       floor(max(price_usd) * 10000 + 0.5) / 10000 AS high_usd,
+       floor(min(price_usd) * 10000 + 0.5) / 10000 AS low_usd,
+       CAST(sum(volume) AS BIGINT) AS total_volume, CAST(count(*) AS BIGINT) AS tick_count
+FROM w GROUP BY symbol, ws
+"""
