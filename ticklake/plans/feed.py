@@ -20,7 +20,7 @@ def decoded_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return codec.decode_ticks(tables.tick_messages(spark, data_dir))
 
 
-# Reference decoding in DuckDB's JSON functions: the same acceptance rules.
+# Decoding in DuckDB's JSON functions, with the same acceptance rules.
 _DECODE_FIELDS_SQL = r"""
 m AS (
   SELECT kafka_partition, kafka_offset, msg_value AS v, broker_time,

@@ -1,4 +1,4 @@
-"""Jobs over the tick history (``trade_ticks``) and the reference tables."""
+"""Jobs over the tick history (``trade_ticks``) and the lookup tables (symbols, stored prices, feed runs)."""
 
 from __future__ import annotations
 
@@ -132,7 +132,7 @@ FROM ({VWAP_BARS_SQL}) bars ORDER BY symbol, window_start_ts
 
 # ---------------------------------------------------------------- alerts
 
-# Per-symbol order shared by the alert oracles: event time, then arrival id.
+# Per-symbol order shared by the alert checks: event time, then arrival id.
 _ORDERED_TICKS_SQL = """
 ordered AS (
   SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY event_time, tick_id) AS rn
@@ -197,7 +197,7 @@ def volume_ema_ranges_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_ops.volume_averages(ticks, warmup=config.EMA_WARMUP_FAST, verify=False, range_rows=size)
 
 
-# The average is a recurrence, so the oracle is a recursive query over each
+# The average is a recurrence, so its SQL is a recursive query over each
 # symbol's rows in order; literals are doubles so both sides round alike.
 VOLUME_EMA_SQL = f"""
 WITH RECURSIVE {_ORDERED_TICKS_SQL.strip()},

@@ -194,7 +194,7 @@ def alerts_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.orderBy("alert_timestamp", "symbol", "alert_type")
 
 
-# DuckDB reference for the accepted landed records of each topic.
+# The accepted landed records of each topic, in DuckDB SQL.
 _LANDED_SQL = r"""
 objs AS (
   SELECT file_path, line_no, topic, record_date, line FROM landing_lines
