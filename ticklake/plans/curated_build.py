@@ -11,6 +11,7 @@ loses another folder's rows. Only those folders are read, pruned by date.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,41 +20,17 @@ from pyspark.sql import types as T
 from ticklake import config
 from ticklake.operators import curated, daily
 from ticklake.plans import landed
-from ticklake.plans.history import DAILY_SUMMARY_SCHEMA, DIM_SCHEMA, FACT_VWAP_SCHEMA, TICK_FACT_SCHEMA
 from ticklake.session import run_folder, use_utc
 from ticklake.sources import landing, tables, warehouse
+from ticklake.sources.curated_tables import TABLES, read_curated
 
-ALERT_SCHEMA = T.StructType(
-    [
-        T.StructField("alert_timestamp", T.TimestampType()),
-        T.StructField("symbol", T.StringType()),
-        T.StructField("alert_type", T.StringType()),
-        T.StructField("severity", T.StringType()),
-        T.StructField("threshold", T.DoubleType()),
-        T.StructField("prev_price", T.DoubleType()),
-        T.StructField("curr_price", T.DoubleType()),
-        T.StructField("pct_change", T.DoubleType()),
-        T.StructField("curr_volume", T.LongType()),
-        T.StructField("avg_volume", T.DoubleType()),
-        T.StructField("volume_ratio", T.DoubleType()),
-        T.StructField("processed_at", T.StringType()),
-        T.StructField("trade_date", T.DateType()),
-    ]
-)
-
-# name -> (schema, partition columns, output column order)
-TABLES = {
-    "dim_symbols": (DIM_SCHEMA, (), curated.DIM_COLUMNS),
-    "fact_tick_events": (TICK_FACT_SCHEMA, ("trade_date", "symbol"), curated.TICK_FACT_COLUMNS),
-    "agg_daily_summary": (DAILY_SUMMARY_SCHEMA, ("trade_date",), (*daily.SUMMARY_COLUMNS, "processed_at")),
-    "fact_vwap": (FACT_VWAP_SCHEMA, ("trade_date", "symbol"), curated.VWAP_FACT_COLUMNS),
-    "agg_alerts": (ALERT_SCHEMA, ("trade_date",), curated.ALERT_TABLE_COLUMNS),
-}
 TOPIC_TABLE = {
     config.ENRICHED_TOPIC: "fact_tick_events",
     config.VWAP_TOPIC: "fact_vwap",
     config.ALERTS_TOPIC: "agg_alerts",
 }
+LOG = logging.getLogger("ticklake.curated")
+
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("topic", T.StringType()),
@@ -163,6 +140,7 @@ def _build(spark, lines, symbols, processing_dates, root, database) -> list[tupl
     for topic in config.DERIVED_TOPICS:
         mine = [r for r in index if r["topic"] == topic and r["record_date"] in built]
         lines_here = sum(int(r["lines"]) for r in mine)
+        LOG.info("curated build %s: %s accepted %s lines", ",".join(map(str, days)), topic, lines_here)
         if not lines_here:
             continue
         dates = sorted({r["trade_date"] for r in mine})
@@ -200,11 +178,6 @@ def register_all(spark: SparkSession, root: str, *, database: str = "curated") -
     return names
 
 
-def read_curated(spark: SparkSession, root: str, name: str) -> DataFrame:
-    schema, _parts, cols = TABLES[name]
-    return warehouse.read_table(spark, f"{root.rstrip('/')}/{name}", schema, cols)
-
-
 def landed_dates(lines: DataFrame) -> list[str]:
     """Every folder date of the landing zone (one value per day)."""
     return sorted(str(r[0]) for r in lines.select("record_date").distinct().collect())

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ticklake import config
 from ticklake.functions.numeric import r4
@@ -15,7 +14,7 @@ from ticklake.operators.bars import vwap_bars
 from ticklake.operators.enrich import enrich, quote_columns
 from ticklake.operators.sequence import choose_range_rows, previous_value
 from ticklake.session import run_folder, use_utc
-from ticklake.sources import tables, warehouse
+from ticklake.sources import curated_tables, tables, warehouse
 
 # ---------------------------------------------------------------- enrichment
 
@@ -78,22 +77,6 @@ FROM b GROUP BY symbol, ws
 VWAP_BARS_SQL = _vwap_sql(10)
 MINUTE_BARS_SQL = _vwap_sql(60)
 
-FACT_VWAP_SCHEMA = T.StructType(
-    [
-        T.StructField("symbol", T.StringType()),
-        T.StructField("window_start_ts", T.TimestampType()),
-        T.StructField("window_end_ts", T.TimestampType()),
-        T.StructField("vwap_usd", T.DoubleType()),
-        T.StructField("high_usd", T.DoubleType()),
-        T.StructField("low_usd", T.DoubleType()),
-        T.StructField("total_volume", T.LongType()),
-        T.StructField("tick_count", T.LongType()),
-        T.StructField("processed_at", T.StringType()),
-        T.StructField("trade_date", T.DateType()),
-    ]
-)
-
-
 def vwap_fact_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated VWAP fact rebuilt from every tick, dated by window start."""
     use_utc(spark)
@@ -104,9 +87,7 @@ def vwap_fact_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_vwap_from_ticks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and write the VWAP fact, partitioned by date and symbol, so every window is complete."""
     fact = vwap_fact_from_history(spark, data_dir)
-    path = run_folder(spark, "fact_vwap")
-    warehouse.write_table(fact, path, partition_by=("trade_date", "symbol"))
-    return warehouse.read_table(spark, path, FACT_VWAP_SCHEMA, curated.VWAP_FACT_COLUMNS)
+    return curated_tables.write_and_read(spark, fact, run_folder(spark, "curated"), "fact_vwap")
 
 
 FACT_VWAP_FROM_TICKS_SQL = f"""
@@ -273,21 +254,10 @@ def daily_summary_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.daily_summary(history_tick_fact(spark, data_dir), processed_at=curated.run_stamp())
 
 
-DAILY_SUMMARY_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType() if c == "symbol" else T.DoubleType()) for c in daily.SUMMARY_COLUMNS[1:]]
-    + [T.StructField("processed_at", T.StringType()), T.StructField("trade_date", T.DateType())]
-)
-for _f in DAILY_SUMMARY_SCHEMA.fields:
-    if _f.name in ("total_volume", "tick_count"):
-        _f.dataType = T.LongType()
-
-
 def agg_daily_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily OHLC summary per symbol over the whole history, written partitioned by date."""
     summary = daily_summary_from_history(spark, data_dir)
-    path = run_folder(spark, "agg_daily_summary")
-    warehouse.write_table(summary, path, partition_by=("trade_date",))
-    return warehouse.read_table(spark, path, DAILY_SUMMARY_SCHEMA, (*daily.SUMMARY_COLUMNS, "processed_at"))
+    return curated_tables.write_and_read(spark, summary, run_folder(spark, "curated"), "agg_daily_summary")
 
 
 DAILY_SUMMARY_SQL = """
@@ -345,31 +315,10 @@ FROM j GROUP BY trade_date, sector
 
 # ---------------------------------------------------------------- tick fact
 
-TICK_FACT_SCHEMA = T.StructType(
-    [
-        T.StructField("event_timestamp", T.TimestampType()),
-        T.StructField("trade_hour", T.IntegerType()),
-        T.StructField("trade_minute", T.IntegerType()),
-        T.StructField("price_usd", T.DoubleType()),
-        T.StructField("volume", T.LongType()),
-        T.StructField("bid", T.DoubleType()),
-        T.StructField("ask", T.DoubleType()),
-        T.StructField("mid_price_usd", T.DoubleType()),
-        T.StructField("spread", T.DoubleType()),
-        T.StructField("spread_bps", T.DoubleType()),
-        T.StructField("source", T.StringType()),
-        T.StructField("trade_date", T.DateType()),
-        T.StructField("symbol", T.StringType()),
-    ]
-)
-
-
 def tick_fact_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated tick fact over the whole history, written partitioned by date and symbol."""
     fact = history_tick_fact(spark, data_dir).drop("tick_id")
-    path = run_folder(spark, "fact_tick_events")
-    warehouse.write_table(fact, path, partition_by=("trade_date", "symbol"))
-    return warehouse.read_table(spark, path, TICK_FACT_SCHEMA, curated.TICK_FACT_COLUMNS)
+    return curated_tables.write_and_read(spark, fact, run_folder(spark, "curated"), "fact_tick_events")
 
 
 TICK_FACT_HISTORY_SQL = """
@@ -429,15 +378,16 @@ def latest_price_map_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_map(latest_prices_job(spark, data_dir))
 
 
-def price_board_upsert_job(spark: SparkSession, data_dir: str, as_of: str = "2026-03-14T00:00:00+00:00") -> DataFrame:
-    """Merge latest traded prices into the stored board and replace it in one write."""
+def price_board_upsert_job(
+    spark: SparkSession, data_dir: str, as_of: str = "2026-03-14T00:00:00+00:00", table: str = "ticklake.price_board"
+) -> DataFrame:
+    """Merge latest traded prices into the stored board and publish the new board in one commit."""
     use_utc(spark)
     board = tables.price_board(spark, data_dir)
     latest = prices.latest_prices(tables.trade_ticks(spark, data_dir))
     merged = prices.upsert_board(board, latest, as_of)
-    path = run_folder(spark, "price_board")
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    warehouse.publish_version(spark, merged, run_folder(spark, "price_board"), table)
+    return spark.table(table).select("symbol", "last_price", "updated_at")
 
 
 PRICE_BOARD_UPSERT_SQL = f"""
@@ -527,15 +477,10 @@ WHERE wm_us IS NOT NULL AND us - ((us % 10000000) + 10000000) % 10000000 + 10000
 
 # ---------------------------------------------------------------- dimension
 
-DIM_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in curated.DIM_COLUMNS])
-
-
 def dim_symbols_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbol dimension, overwritten on every run."""
     dim = curated.dim_symbols(tables.listed_symbols(spark, data_dir))
-    path = run_folder(spark, "dim_symbols")
-    warehouse.write_table(dim, path)
-    return warehouse.read_table(spark, path, DIM_SCHEMA, curated.DIM_COLUMNS)
+    return curated_tables.write_and_read(spark, dim, run_folder(spark, "curated"), "dim_symbols")
 
 
 DIM_SYMBOLS_SQL = "SELECT symbol, company_name, sector, exchange, currency FROM listed_symbols"

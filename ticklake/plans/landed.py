@@ -10,8 +10,8 @@ from ticklake.functions.numeric import r4
 from ticklake.functions.timefmt import parse_iso_instant, utc_date, window_start
 from ticklake.operators import curated, daily
 from ticklake.operators.bars import merge_bar_pieces, vwap_bars
-from ticklake.session import use_utc
-from ticklake.sources import landing, tables
+from ticklake.session import run_folder, use_utc
+from ticklake.sources import curated_tables, landing, tables, warehouse
 
 DEFAULT_DATE = "2026-03-04"
 
@@ -119,8 +119,9 @@ def landed_tick_fact(lines: DataFrame, *, keep: tuple[str, ...] = ()) -> DataFra
 
 
 def fact_tick_events_job(spark: SparkSession, data_dir: str, processing_date: str = DEFAULT_DATE) -> DataFrame:
-    """The curated tick fact for one landed date."""
-    return landed_tick_fact(_on_date(_lines(spark, data_dir), processing_date))
+    """The curated tick fact for one landed date, written partitioned by date and symbol."""
+    fact = landed_tick_fact(_on_date(_lines(spark, data_dir), processing_date))
+    return curated_tables.write_and_read(spark, fact, run_folder(spark, "curated"), "fact_tick_events")
 
 
 def landed_vwap_fact(lines: DataFrame) -> DataFrame:
@@ -132,8 +133,9 @@ def landed_vwap_fact(lines: DataFrame) -> DataFrame:
 
 
 def fact_vwap_job(spark: SparkSession, data_dir: str, processing_date: str = DEFAULT_DATE) -> DataFrame:
-    """The curated VWAP fact for one landed date: one row per landed record."""
-    return landed_vwap_fact(_on_date(_lines(spark, data_dir), processing_date))
+    """The curated VWAP fact for one landed date, one row per landed record, written by date and symbol."""
+    fact = landed_vwap_fact(_on_date(_lines(spark, data_dir), processing_date))
+    return curated_tables.write_and_read(spark, fact, run_folder(spark, "curated"), "fact_vwap")
 
 
 def landed_alert_table(lines: DataFrame) -> DataFrame:
@@ -143,8 +145,9 @@ def landed_alert_table(lines: DataFrame) -> DataFrame:
 
 
 def agg_alerts_job(spark: SparkSession, data_dir: str, processing_date: str = DEFAULT_DATE) -> DataFrame:
-    """The curated alert table for one landed date."""
-    return landed_alert_table(_on_date(_lines(spark, data_dir), processing_date))
+    """The curated alert table for one landed date, written partitioned by date."""
+    table = landed_alert_table(_on_date(_lines(spark, data_dir), processing_date))
+    return curated_tables.write_and_read(spark, table, run_folder(spark, "curated"), "agg_alerts")
 
 
 def landed_summary(lines: DataFrame) -> DataFrame:
@@ -154,8 +157,11 @@ def landed_summary(lines: DataFrame) -> DataFrame:
 
 
 def landed_daily_summary_job(spark: SparkSession, data_dir: str, processing_date: str = DEFAULT_DATE) -> DataFrame:
-    """The daily summary the curated build derives from one landed date's tick fact."""
-    return landed_summary(_on_date(_lines(spark, data_dir), processing_date))
+    """The daily summary the curated build derives from one landed date's tick fact, written by date."""
+    summary = landed_summary(_on_date(_lines(spark, data_dir), processing_date))
+    path = run_folder(spark, "landed_daily_summary")
+    warehouse.write_table(summary, path, partition_by=("trade_date",))
+    return warehouse.read_table(spark, path, curated_tables.SUMMARY_ONLY_SCHEMA, daily.SUMMARY_COLUMNS)
 
 
 def landed_ticks_vwap_job(spark: SparkSession, data_dir: str, processing_date: str = DEFAULT_DATE) -> DataFrame:

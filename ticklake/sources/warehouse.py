@@ -70,3 +70,30 @@ def _quoted(name: str) -> str:
 
 def schema_of(df: DataFrame) -> T.StructType:
     return df.schema
+
+
+def publish_version(
+    spark: SparkSession, df: DataFrame, root: str, table: str, *, version: str | None = None
+) -> str:
+    """Replace a small snapshot table in one commit.
+
+    The new contents are written to their own folder under ``root``; only then
+    is ``table`` pointed at it, in a single catalog change, so readers see the
+    old snapshot or the new one and never a half-written folder. A fixed
+    ``version`` (e.g. a micro-batch id) makes a retried write land in the same
+    folder. Earlier versions stay in place as history.
+    """
+    import uuid
+
+    name = version if version is not None else uuid.uuid4().hex[:12]
+    path = f"{root.rstrip('/')}/version={name}"
+    df.write.mode("overwrite").parquet(path)
+    quoted = _quoted(table)
+    if "." in table:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.split('.')[0]}`")
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{path}'")
+        spark.sql(f"REFRESH TABLE {quoted}")
+    else:
+        spark.sql(f"CREATE TABLE {quoted} USING parquet LOCATION '{path}'")
+    return path
