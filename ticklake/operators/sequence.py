@@ -5,9 +5,9 @@ The previous price and the volume average depend on each symbol's rows in
 symbol, possibly a third of all ticks, into a single task. Instead:
 
 1. Every row gets ``_pos``, its 0-based rank within its symbol. Ranks are built
-   from per-second counts (a small aggregate), a running sum over those counts
-   and a row number inside each (symbol, second) bucket, so no task ever holds
-   more than one second of one symbol.
+   from per-millisecond counts (an aggregate), running sums over those counts
+   (per hour, then within the hour) and a row number inside each (symbol,
+   millisecond), so no task sorts more than one millisecond of one symbol.
 2. ``_pos`` cuts each symbol into ranges of ``range_rows`` rows. The last
    ``warmup`` rows of a range are copied into the next range as warm-up rows.
 3. Each range is processed independently: a ``lag`` window for the previous
@@ -46,30 +46,37 @@ def with_positions(
     *,
     key: str = "symbol",
     order: tuple[str, ...] = ORDER,
-    bucket_seconds: int = 1,
 ) -> DataFrame:
     """Add ``_pos``, the 0-based rank of each row within ``key`` in ``order``.
 
-    The first ``order`` column must be a timestamp. Rows equal in every order
-    column (redelivered copies) get consecutive ranks in arbitrary order, which
-    is harmless because they are identical.
+    The first ``order`` column must be a timestamp. Rows are counted per key and
+    millisecond; a running sum over those counts gives each millisecond's first
+    rank, and a row number inside the millisecond finishes the rank. The running
+    sum is itself split: hours are summed per key (a few rows per key and day),
+    and milliseconds are summed within each key and hour, so no window holds
+    more than one hour of one key, and a burst only ever groups one millisecond.
+    Rows equal in every order column (redelivered copies) get consecutive ranks
+    in arbitrary order, which is harmless because they are identical.
     """
-    bucket_us = int(bucket_seconds) * 1_000_000
-    tagged = df.withColumn("_b", F.floor(F.unix_micros(F.col(order[0])) / F.lit(bucket_us)))
-    counts = tagged.groupBy(key, "_b").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        F.col(key).alias("_k"),
-        F.col("_b").alias("_ob"),
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+    ms = F.floor(F.unix_micros(F.col(order[0])) / F.lit(1000))
+    tagged = df.withColumn("_ms", ms)
+    counts = (
+        tagged.groupBy(key, "_ms")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_h", F.floor(F.col("_ms") / F.lit(3_600_000)))
     )
-    joined = tagged.join(
-        offsets, F.col(key).eqNullSafe(F.col("_k")) & (F.col("_b") == F.col("_ob"))
-    ).drop("_k", "_ob")
-    in_bucket = Window.partitionBy(key, "_b").orderBy(*order)
-    return joined.withColumn("_pos", F.col("_offset") + F.row_number().over(in_bucket) - 1).drop(
-        "_b", "_offset"
+    hours = counts.groupBy(key, "_h").agg(F.sum("_n").alias("_hn"))
+    earlier_hours = Window.partitionBy(key).orderBy("_h").rowsBetween(Window.unboundedPreceding, -1)
+    hour_offsets = hours.select(key, "_h", F.coalesce(F.sum("_hn").over(earlier_hours), F.lit(0)).alias("_ho"))
+    earlier_ms = Window.partitionBy(key, "_h").orderBy("_ms").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        counts.withColumn("_mo", F.coalesce(F.sum("_n").over(earlier_ms), F.lit(0)))
+        .join(hour_offsets, on=[key, "_h"])
+        .select(F.col(key).alias("_k"), F.col("_ms").alias("_oms"), (F.col("_ho") + F.col("_mo")).alias("_offset"))
     )
+    joined = tagged.join(offsets, (F.col(key) == F.col("_k")) & (F.col("_ms") == F.col("_oms"))).drop("_k", "_oms")
+    in_ms = Window.partitionBy(key, "_ms").orderBy(*order)
+    return joined.withColumn("_pos", F.col("_offset") + F.row_number().over(in_ms) - 1).drop("_ms", "_offset")
 
 
 def with_ranges(df: DataFrame, *, range_rows: int, warmup: int) -> DataFrame:
