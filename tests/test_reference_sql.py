@@ -40,6 +40,7 @@ CASES = [
     ("landed_alerts", landed.agg_alerts_job, landed.AGG_ALERTS_SQL, ["processed_at"]),
     ("landed_summary", landed.landed_daily_summary_job, landed.LANDED_DAILY_SUMMARY_SQL, []),
     ("decode_rejects", feed.decode_rejects_job, feed.DECODE_REJECTS_SQL, []),
+    ("tick_quality", history.tick_quality_job, history.TICK_QUALITY_SQL, []),
     ("landed_bars", landed.landed_ticks_vwap_job, landed.LANDED_TICKS_VWAP_SQL, []),
     ("messages_to_curated", end_to_end.messages_to_curated_job, feed.MESSAGES_SUMMARY_SQL, []),
 ]

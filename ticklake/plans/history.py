@@ -9,7 +9,7 @@ from ticklake import config
 from ticklake.functions.numeric import r4
 from ticklake.functions.timefmt import utc_date
 from ticklake.operators import alerts as alert_ops
-from ticklake.operators import curated, daily, late, prices, progress
+from ticklake.operators import curated, daily, late, prices, progress, quality
 from ticklake.operators.bars import vwap_bars
 from ticklake.operators.enrich import enrich, quote_columns
 from ticklake.operators.sequence import choose_range_rows, previous_value
@@ -484,3 +484,30 @@ def dim_symbols_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DIM_SYMBOLS_SQL = "SELECT symbol, company_name, sector, exchange, currency FROM listed_symbols"
+
+
+# ---------------------------------------------------------------- feed quality
+
+
+def tick_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and symbol: redelivered copies, missing, crossed and zero quotes, zero prints, late arrivals."""
+    use_utc(spark)
+    return quality.daily_tick_quality(tables.trade_ticks(spark, data_dir))
+
+
+TICK_QUALITY_SQL = """
+WITH per_id AS (
+  SELECT CAST(timezone('UTC', event_time) AS DATE) AS trade_date, symbol, tick_id, count(*) AS copies,
+         any_value(price) AS price, any_value(volume) AS volume, any_value(bid) AS bid, any_value(ask) AS ask,
+         any_value(event_time) AS event_time, any_value(received_at) AS received_at
+  FROM trade_ticks GROUP BY ALL
+)
+SELECT trade_date, symbol, CAST(sum(copies) AS BIGINT) AS rows, CAST(count(*) AS BIGINT) AS ticks,
+       CAST(sum(copies) - count(*) AS BIGINT) AS redelivered,
+       CAST(sum(CASE WHEN bid IS NULL OR ask IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS missing_quotes,
+       CAST(sum(CASE WHEN bid > ask THEN 1 ELSE 0 END) AS BIGINT) AS crossed_quotes,
+       CAST(sum(CASE WHEN price = 0 THEN 1 ELSE 0 END) AS BIGINT) AS zero_prices,
+       CAST(sum(CASE WHEN volume = 0 THEN 1 ELSE 0 END) AS BIGINT) AS zero_volumes,
+       CAST(sum(CASE WHEN epoch_us(received_at) - epoch_us(event_time) > 30000000 THEN 1 ELSE 0 END) AS BIGINT) AS late_arrivals
+FROM per_id GROUP BY trade_date, symbol
+"""
