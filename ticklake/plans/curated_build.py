@@ -229,7 +229,7 @@ def curated_build_day_job(spark: SparkSession, data_dir: str, processing_date: s
 
 
 def curated_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build every landed date (one date twice), then report rows per table and trade date."""
+    """Build every landed date, rebuild the newest and oldest again, then report rows per table and trade date."""
     use_utc(spark)
     root = run_folder(spark, "curated")
     lines = tables.landing_lines(spark, data_dir)
