@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,22 +50,23 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _trade_date(topic: str):
-    """Trade date of an accepted record: emission time for VWAP records, else the record time."""
+def _trade_date(_topic: str):
+    """Trade date of an accepted record: the UTC date of its ``timestamp`` (emission time for VWAP records)."""
     return F.to_date("record_time")
 
 
-def _accepted(lines: DataFrame, topic: str) -> DataFrame:
-    return landing.accepted_records(lines, topic).withColumn("trade_date", _trade_date(topic))
+def _accepted(parsed: DataFrame) -> DataFrame:
+    """Accepted rows of ``landing.parse_records`` output, with their trade date."""
+    return parsed.where(F.col("reject_reason").isNull()).drop("reject_reason").withColumn("trade_date", _trade_date(""))
 
 
-def _topic_rows(lines: DataFrame, topic: str) -> DataFrame:
-    """Rows of the topic's curated table from some landed lines."""
+def _topic_rows(recs: DataFrame, topic: str) -> DataFrame:
+    """Rows of the topic's curated table from accepted records."""
     if topic == config.ENRICHED_TOPIC:
-        return landed.landed_tick_fact(lines)
+        return landed.tick_fact_from_records(recs)
     if topic == config.VWAP_TOPIC:
-        return landed.landed_vwap_fact(lines)
-    return landed.landed_alert_table(lines)
+        return landed.vwap_fact_from_records(recs)
+    return landed.alert_table_from_records(recs)
 
 
 def build_day(
@@ -117,13 +119,19 @@ def _build(spark, lines, symbols, processing_dates, root, database) -> list[tupl
     n_symbols = int(symbols.count())
     counts.extend((d, "dim_symbols", n_symbols) for d in days)
 
-    rejects = landing.rejected_lines(day_lines)
+    # Each built folder is parsed once and kept for the build; rejects, the
+    # manifest and (usually) the table rewrites all read this parse.
+    parsed = {
+        topic: landing.parse_records(day_lines, topic).persist(StorageLevel.MEMORY_AND_DISK)
+        for topic in config.DERIVED_TOPICS
+    }
+    rejects = landing.rejected_lines(day_lines, parsed)
     warehouse.write_table(rejects, f"{root}/_rejects", partition_by=("record_date",))
 
     # The folders' manifest: trade dates and symbols per topic, with line counts.
     manifest = None
     for topic in config.DERIVED_TOPICS:
-        part = _accepted(day_lines, topic).groupBy("record_date", "trade_date", "symbol").agg(
+        part = _accepted(parsed[topic]).groupBy("record_date", "trade_date", "symbol").agg(
             F.count(F.lit(1)).cast("bigint").alias("lines")
         ).select(F.lit(topic).alias("topic"), "trade_date", "symbol", "lines", "record_date")
         manifest = part if manifest is None else manifest.unionByName(part)
@@ -144,18 +152,22 @@ def _build(spark, lines, symbols, processing_dates, root, database) -> list[tupl
         if not lines_here:
             continue
         dates = sorted({r["trade_date"] for r in mine})
-        folders = sorted({r["record_date"] for r in index if r["topic"] == topic and r["trade_date"] in dates})
-        source = lines.where(F.col("record_date").isin(folders))
+        folders = {r["record_date"] for r in index if r["topic"] == topic and r["trade_date"] in dates}
+        recs = _accepted(parsed[topic])
+        others = sorted(folders - built)
+        if others:
+            other_lines = lines.where(F.col("record_date").isin(others))
+            recs = recs.unionByName(_accepted(landing.parse_records(other_lines, topic)))
+        recs = recs.where(F.col("trade_date").isin(dates))
         name = TOPIC_TABLE[topic]
         _schema, parts, cols = TABLES[name]
-        rows = _topic_rows(source, topic).where(F.col("trade_date").isin(dates))
-        warehouse.write_table(rows.select(*cols), f"{root}/{name}", partition_by=parts)
+        warehouse.write_table(_topic_rows(recs, topic).select(*cols), f"{root}/{name}", partition_by=parts)
         counts.extend(
             (d, name, sum(int(r["lines"]) for r in mine if r["record_date"] == d))
             for d in days if any(r["record_date"] == d for r in mine)
         )
         if topic == config.ENRICHED_TOPIC:
-            fact = landed.landed_tick_fact(source, keep=landed.LANDED_ORDER).where(F.col("trade_date").isin(dates))
+            fact = landed.tick_fact_from_records(recs, keep=landed.LANDED_ORDER)
             summary = daily.daily_summary(fact, tie_cols=landed.LANDED_ORDER, processed_at=curated.run_stamp())
             _s, s_parts, s_cols = TABLES["agg_daily_summary"]
             warehouse.write_table(summary.select(*s_cols), f"{root}/agg_daily_summary", partition_by=s_parts)
@@ -163,6 +175,8 @@ def _build(spark, lines, symbols, processing_dates, root, database) -> list[tupl
                 (d, "agg_daily_summary", sum(int(r["pairs"]) for r in mine if r["record_date"] == d))
                 for d in days if any(r["record_date"] == d for r in mine)
             )
+    for frame in parsed.values():
+        frame.unpersist()
 
     register_all(spark, root, database=database)
     return counts

@@ -114,7 +114,11 @@ def merge_pieces(lines: DataFrame) -> DataFrame:
 
 def landed_tick_fact(lines: DataFrame, *, keep: tuple[str, ...] = ()) -> DataFrame:
     """Accepted enriched-tick lines shaped as the curated tick fact."""
-    recs = landing.accepted_records(lines, config.ENRICHED_TOPIC)
+    return tick_fact_from_records(landing.accepted_records(lines, config.ENRICHED_TOPIC), keep=keep)
+
+
+def tick_fact_from_records(recs: DataFrame, *, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Accepted enriched records (``landing.accepted_records``) shaped as the tick fact."""
     return curated.tick_fact(recs, time_col="record_time", keep=keep)
 
 
@@ -126,7 +130,12 @@ def fact_tick_events_job(spark: SparkSession, data_dir: str, processing_date: st
 
 def landed_vwap_fact(lines: DataFrame) -> DataFrame:
     """Accepted VWAP lines shaped as the curated VWAP fact, dated by emission time."""
-    recs = landing.accepted_records(lines, config.VWAP_TOPIC).withColumns(
+    return vwap_fact_from_records(landing.accepted_records(lines, config.VWAP_TOPIC))
+
+
+def vwap_fact_from_records(recs: DataFrame) -> DataFrame:
+    """Accepted VWAP records shaped as the VWAP fact."""
+    recs = recs.withColumns(
         {"window_start": parse_iso_instant("window_start"), "window_end": parse_iso_instant("window_end")}
     )
     return curated.vwap_fact(recs, date_col=utc_date("record_time"))
@@ -140,7 +149,11 @@ def fact_vwap_job(spark: SparkSession, data_dir: str, processing_date: str = DEF
 
 def landed_alert_table(lines: DataFrame) -> DataFrame:
     """Accepted alert lines shaped as the curated alert table."""
-    recs = landing.accepted_records(lines, config.ALERTS_TOPIC)
+    return alert_table_from_records(landing.accepted_records(lines, config.ALERTS_TOPIC))
+
+
+def alert_table_from_records(recs: DataFrame) -> DataFrame:
+    """Accepted alert records shaped as the alert table."""
     return curated.alert_table(recs, time_col="record_time")
 
 

@@ -89,12 +89,16 @@ def accepted_records(lines: DataFrame, topic: str) -> DataFrame:
     return parsed.where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """Lines a curated build sets aside, with the reason."""
+def rejected_lines(lines: DataFrame, parsed: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Lines a curated build sets aside, with the reason.
+
+    ``parsed`` may hold ``parse_records`` of ``lines`` per topic, to reuse.
+    """
     out = None
     for topic in config.DERIVED_TOPICS:
-        parsed = parse_records(lines, topic).where(F.col("reject_reason").isNotNull())
-        part = parsed.select(*LINE_COLUMNS, F.col("reject_reason").alias("reason"))
+        records = parsed[topic] if parsed else parse_records(lines, topic)
+        parsed_rejects = records.where(F.col("reject_reason").isNotNull())
+        part = parsed_rejects.select(*LINE_COLUMNS, F.col("reject_reason").alias("reason"))
         out = part if out is None else out.unionByName(part)
     not_json = lines.where(~is_json_object(F.col("line"))).select(*LINE_COLUMNS, F.lit("not_json").alias("reason"))
     return out.unionByName(not_json)
