@@ -65,3 +65,29 @@ def test_encoded_json_omits_nulls(spark, odd_dir):
     ticks = tables.trade_ticks(spark, odd_dir).where(F.col("bid").isNull())
     text = ticks.select(codec.tick_json(ticks).alias("j")).first().j
     assert '"bid"' not in text and "+00:00" in text
+
+
+def test_derived_records_decode_back_and_count(spark, small_dir):
+    from ticklake.operators.alerts import spike_alerts
+    from ticklake.operators.bars import vwap_bars
+    from ticklake.plans import feed
+
+    ticks = tables.trade_ticks(spark, small_dir)
+    records = feed.derived_records(ticks)
+    counts = {r.topic: r["count"] for r in records.groupBy("topic").count().collect()}
+    cols = ["tick_id", "symbol", "event_time", "price", "volume"]
+    assert counts == {
+        "enriched-ticks": ticks.count(),
+        "vwap-ticks": vwap_bars(ticks).count(),
+        "alerts": spike_alerts(ticks.select(*cols)).count(),
+    }
+    assert records.where(F.col("msg_key").isNotNull()).count() == 0
+    enriched = records.where(F.col("topic") == "enriched-ticks").select(F.col("value").alias("msg_value"))
+    decoded = codec.decode_ticks(enriched, keep=()).withColumnRenamed("event_ts", "event_time")
+    fields = ["symbol", "event_time", "price", "volume", "bid", "ask", "spread", "source"]
+    assert decoded.select(*fields).exceptAll(ticks.select(*fields)).count() == 0
+    alerts = records.where(F.col("topic") == "alerts").select("value").collect()
+    for r in alerts:
+        has_price = '"pct_change"' in r.value
+        has_volume = '"volume_ratio"' in r.value
+        assert has_price != has_volume

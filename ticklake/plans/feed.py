@@ -110,8 +110,7 @@ def publish_ticks_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def derived_records(ticks: DataFrame, *, clock=None) -> DataFrame:
     """Enriched ticks, VWAP bars and alerts as unkeyed JSON values with their topic."""
     now = clock if clock is not None else F.current_timestamp()
-    e = enrich(ticks, clock=now)
-    enriched = e.select(
+    enriched = enrich(ticks, clock=now).select(
         F.lit(config.ENRICHED_TOPIC).alias("topic"),
         codec.record_json(
             F.col("symbol"), iso_utc_text("event_time").alias("timestamp"), F.col("price"), F.col("volume"),

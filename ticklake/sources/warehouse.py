@@ -68,10 +68,6 @@ def _quoted(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
-def schema_of(df: DataFrame) -> T.StructType:
-    return df.schema
-
-
 def publish_version(
     spark: SparkSession, df: DataFrame, root: str, table: str, *, version: str | None = None
 ) -> str:
