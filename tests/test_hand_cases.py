@@ -130,3 +130,30 @@ def test_tied_times_order_by_arrival(spark):
     df = ticks(spark, same)
     prev = {r.tick_id: r.prev_price for r in previous_value(df, "price").collect()}
     assert prev == {1: None, 2: 100.0}
+
+
+def test_feed_progress_runs_and_membership(spark):
+    from ticklake.operators import progress
+
+    # Made-up runs: a completed run, an open run lasting to midnight, a run that ends
+    # before it starts, and a second run overlapping the first.
+    day = dt.date(2025, 1, 1)
+    runs = spark.createDataFrame(
+        [
+            (1, day, T0 + dt.timedelta(hours=14), T0 + dt.timedelta(hours=15), "COMPLETED", 4),
+            (2, day, T0 + dt.timedelta(hours=20), None, "RUNNING", 0),
+            (3, day, T0 + dt.timedelta(hours=10), T0 + dt.timedelta(hours=9), "FAILED", 2),
+            (4, day, T0 + dt.timedelta(hours=14, minutes=30), T0 + dt.timedelta(hours=16), "STOPPED", 3),
+        ],
+        "run_id bigint, run_date date, started_at timestamp, ended_at timestamp, status string, rounds_expected int",
+    )
+    secs = [14 * 3600 + 60, 14 * 3600 + 1860, 15 * 3600, 23 * 3600 + 3599]
+    df = ticks(spark, [(s, 100, 100) for s in secs])
+    got = {r.run_id: r for r in progress.feed_progress(df, runs).collect()}
+    assert sorted(got) == [1, 2, 4]
+    assert (got[1].tick_count, got[1].progress_pct, got[1].elapsed_seconds) == (2, 50.0, 1800.0)
+    assert (got[2].tick_count, got[2].progress_pct) == (1, 0.0)
+    assert (got[4].tick_count, got[4].progress_pct) == (2, 66.7)
+    status = {r.run_id: r for r in progress.feed_status(df, runs).collect()}
+    assert status[3].tick_count == 0 and status[3].last_prices == {}
+    assert status[1].expected == 4 and dict(status[1].last_prices) == {"AAPL": 100.0}

@@ -22,7 +22,7 @@ def ticks_in_runs(ticks: DataFrame, runs: DataFrame) -> DataFrame:
     filter. Ticks spread over many hour keys, the run side stays small, and a
     tick may match two overlapping runs.
     """
-    windows = run_windows(runs)
+    windows = run_windows(runs).where(F.col("run_end") > F.col("started_at"))
     hours = windows.withColumn(
         "_hour",
         F.explode(
@@ -32,7 +32,7 @@ def ticks_in_runs(ticks: DataFrame, runs: DataFrame) -> DataFrame:
                 F.expr("INTERVAL 1 HOUR"),
             )
         ),
-    ).where(F.col("run_end") > F.col("started_at"))
+    )
     tagged = ticks.withColumn("_hour", F.date_trunc("hour", "event_time"))
     joined = tagged.join(hours.select("run_id", "started_at", "run_end", "_hour"), on="_hour")
     return joined.where(
