@@ -157,3 +157,25 @@ def test_feed_progress_runs_and_membership(spark):
     status = {r.run_id: r for r in progress.feed_status(df, runs).collect()}
     assert status[3].tick_count == 0 and status[3].last_prices == {}
     assert status[1].expected == 4 and dict(status[1].last_prices) == {"AAPL": 100.0}
+
+
+def test_board_upsert_is_idempotent_and_keeps_unticked_symbols(spark):
+    from decimal import Decimal
+
+    from ticklake.operators import prices
+
+    # Made-up stored board: one symbol with ticks, one without, one with no update time.
+    board = spark.createDataFrame(
+        [("AAPL", Decimal("180.0000"), "2026-02-01T00:00:00+00:00"), ("OLD.OLD", Decimal("5.5000"), None)],
+        "symbol string, last_price decimal(18,4), updated_at string",
+    )
+    df = ticks(spark, [(0, 182.123449, 100), (1, 182.12345, 100)])
+    latest = prices.latest_prices(df)
+    once = prices.upsert_board(board, latest, "2026-03-14T00:00:00+00:00")
+    twice = prices.upsert_board(once, latest, "2026-03-14T00:00:00+00:00")
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+    got = {r.symbol: (r.last_price, r.updated_at) for r in once.collect()}
+    assert got == {
+        "AAPL": (Decimal("182.1235"), "2026-03-14T00:00:00+00:00"),
+        "OLD.OLD": (Decimal("5.5000"), None),
+    }
