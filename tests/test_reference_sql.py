@@ -40,6 +40,10 @@ CASES = [
     ("landed_alerts", landed.agg_alerts_job, landed.AGG_ALERTS_SQL, ["processed_at"]),
     ("landed_summary", landed.landed_daily_summary_job, landed.LANDED_DAILY_SUMMARY_SQL, []),
     ("decode_rejects", feed.decode_rejects_job, feed.DECODE_REJECTS_SQL, []),
+    ("day_scan", landed.landing_day_scan_job, landed.LANDING_DAY_SCAN_SQL, []),
+    ("missing_day", landed.landing_missing_day_job, landed.LANDING_MISSING_DAY_SQL, []),
+    ("date_mismatch", landed.landing_date_mismatch_job, landed.LANDING_DATE_MISMATCH_SQL, []),
+    ("vwap_pieces", landed.landed_vwap_pieces_job, landed.LANDED_VWAP_PIECES_SQL, []),
     ("tick_quality", history.tick_quality_job, history.TICK_QUALITY_SQL, []),
     ("landed_bars", landed.landed_ticks_vwap_job, landed.LANDED_TICKS_VWAP_SQL, []),
     ("messages_to_curated", end_to_end.messages_to_curated_job, feed.MESSAGES_SUMMARY_SQL, []),

@@ -330,3 +330,76 @@ SELECT symbol, CAST(make_timestamp(ws) AS DATE) AS trade_date, make_timestamp(ws
        CAST(sum(volume) AS BIGINT) AS total_volume, CAST(count(*) AS BIGINT) AS tick_count
 FROM w GROUP BY symbol, ws
 """
+
+_ISO = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+
+
+def _json_field(name: str, sql_type: str) -> str:
+    """A declared field as landed: its value when it has the declared JSON type, else null."""
+    kinds = {
+        "VARCHAR": "('VARCHAR')",
+        "DOUBLE": "('DOUBLE', 'BIGINT', 'UBIGINT')",
+        "BIGINT": "('BIGINT', 'UBIGINT')",
+    }[sql_type]
+    return (
+        f"CASE WHEN json_type(line, '$.{name}') IN {kinds} "
+        f"THEN try_cast(line ->> '$.{name}' AS {sql_type}) END AS {name}"
+    )
+
+
+LANDING_DAY_SCAN_SQL = f"""
+WITH {_LANDED_SQL.strip()}
+SELECT file_path, line_no,
+       {_json_field("symbol", "VARCHAR")}, {_json_field("timestamp", "VARCHAR")},
+       {_json_field("price", "DOUBLE")}, {_json_field("volume", "BIGINT")},
+       {_json_field("bid", "DOUBLE")}, {_json_field("ask", "DOUBLE")}, {_json_field("spread", "DOUBLE")},
+       {_json_field("source", "VARCHAR")}, {_json_field("mid_price", "DOUBLE")},
+       {_json_field("spread_bps", "DOUBLE")}, {_json_field("record_type", "VARCHAR")},
+       {_json_field("ingested_at", "VARCHAR")}
+FROM objs WHERE topic = 'enriched-ticks' AND record_date = DATE '{DEFAULT_DATE}'
+"""
+
+LANDING_MISSING_DAY_SQL = f"""
+WITH {_LANDED_SQL.strip()}
+SELECT {_json_field("alert_type", "VARCHAR")}, {_json_field("symbol", "VARCHAR")},
+       {_json_field("timestamp", "VARCHAR")}, {_json_field("severity", "VARCHAR")},
+       {_json_field("pct_change", "DOUBLE")}, {_json_field("prev_price", "DOUBLE")},
+       {_json_field("curr_price", "DOUBLE")}, {_json_field("curr_volume", "BIGINT")},
+       {_json_field("avg_volume", "DOUBLE")}, {_json_field("volume_ratio", "DOUBLE")},
+       {_json_field("threshold", "DOUBLE")}
+FROM objs WHERE topic = 'alerts' AND record_date = DATE '2026-03-15'
+"""
+
+LANDING_DATE_MISMATCH_SQL = f"""
+WITH {_LANDED_SQL.strip()},
+t AS (
+  SELECT file_path, line_no, topic, record_date,
+         CASE WHEN topic = 'vwap-ticks' THEN line ->> '$.window_start' ELSE line ->> '$.timestamp' END AS tx
+  FROM objs
+), d AS (
+  SELECT *, CAST(timezone('UTC', CASE WHEN regexp_matches(tx, '{_ISO}') THEN try_cast(tx AS TIMESTAMPTZ) END) AS DATE) AS record_day
+  FROM t
+)
+SELECT file_path, line_no, topic, record_date, record_day FROM d
+WHERE record_day IS NOT NULL AND record_day <> record_date
+"""
+
+LANDED_VWAP_PIECES_SQL = f"""
+WITH {_LANDED_SQL.strip()},
+lines AS (SELECT DISTINCT line FROM objs WHERE topic = 'vwap-ticks'),
+p AS (
+  SELECT line ->> '$.symbol' AS symbol,
+         CASE WHEN regexp_matches(line ->> '$.window_start', '{_ISO}') THEN try_cast(line ->> '$.window_start' AS TIMESTAMPTZ) END AS window_start,
+         try_cast(line ->> '$.vwap' AS DOUBLE) AS vwap, try_cast(line ->> '$.high' AS DOUBLE) AS high,
+         try_cast(line ->> '$.low' AS DOUBLE) AS low, try_cast(line ->> '$.total_volume' AS BIGINT) AS total_volume,
+         try_cast(line ->> '$.tick_count' AS BIGINT) AS tick_count
+  FROM lines
+)
+SELECT symbol, window_start, CAST(count(*) AS BIGINT) AS pieces, CAST(sum(total_volume) AS BIGINT) AS total_volume,
+       CAST(sum(tick_count) AS BIGINT) AS tick_count, max(high) AS high, min(low) AS low,
+       CASE WHEN sum(total_volume) > 0
+            THEN floor(CAST(sum(CAST(vwap AS DECIMAL(18,4)) * total_volume) AS DOUBLE) / CAST(sum(total_volume) AS DOUBLE) * 10000 + 0.5) / 10000
+            ELSE 0.0 END AS vwap
+FROM p WHERE symbol IS NOT NULL AND window_start IS NOT NULL
+GROUP BY symbol, window_start HAVING count(*) >= 2
+"""
