@@ -12,7 +12,7 @@ def brute_force(rows):
     """Per symbol in (time, id) order: previous price and prior volume average."""
     out = {}
     by_symbol = {}
-    for r in sorted(rows, key=lambda r: (r[1], r[2], r[0])):
+    for r in sorted(rows, key=lambda r: (r[1] or "", r[2], r[0])):
         by_symbol.setdefault(r[1], []).append(r)
     for sym, rs in by_symbol.items():
         state, prev = None, None
@@ -36,6 +36,9 @@ def make_rows(n=600, seed=3):
         rows.append((i + 1, sym, t, round(rnd.uniform(90, 110), 4), vol))
     rows.append(rows[10])
     rows.append(rows[11])
+    # Two made-up ticks without a symbol: they form a group of their own.
+    rows.append((n + 1, None, t0, 100.0, 100))
+    rows.append((n + 2, None, t0 + dt.timedelta(seconds=1), 103.0, 600))
     return rows
 
 

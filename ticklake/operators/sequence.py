@@ -59,24 +59,28 @@ def with_positions(
     in arbitrary order, which is harmless because they are identical.
     """
     ms = F.floor(F.unix_micros(F.col(order[0])) / F.lit(1000))
-    tagged = df.withColumn("_ms", ms)
+    # The key wrapped in a struct compares null to null as equal, so rows with a
+    # null key keep their ranks through the join below.
+    tagged = df.withColumns({"_kk": F.struct(F.col(key).alias("k")), "_ms": ms})
     counts = (
-        tagged.groupBy(key, "_ms")
+        tagged.groupBy("_kk", "_ms")
         .agg(F.count(F.lit(1)).alias("_n"))
         .withColumn("_h", F.floor(F.col("_ms") / F.lit(3_600_000)))
     )
-    hours = counts.groupBy(key, "_h").agg(F.sum("_n").alias("_hn"))
-    earlier_hours = Window.partitionBy(key).orderBy("_h").rowsBetween(Window.unboundedPreceding, -1)
-    hour_offsets = hours.select(key, "_h", F.coalesce(F.sum("_hn").over(earlier_hours), F.lit(0)).alias("_ho"))
-    earlier_ms = Window.partitionBy(key, "_h").orderBy("_ms").rowsBetween(Window.unboundedPreceding, -1)
+    hours = counts.groupBy("_kk", "_h").agg(F.sum("_n").alias("_hn"))
+    earlier_hours = Window.partitionBy("_kk").orderBy("_h").rowsBetween(Window.unboundedPreceding, -1)
+    hour_offsets = hours.select("_kk", "_h", F.coalesce(F.sum("_hn").over(earlier_hours), F.lit(0)).alias("_ho"))
+    earlier_ms = Window.partitionBy("_kk", "_h").orderBy("_ms").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         counts.withColumn("_mo", F.coalesce(F.sum("_n").over(earlier_ms), F.lit(0)))
-        .join(hour_offsets, on=[key, "_h"])
-        .select(F.col(key).alias("_k"), F.col("_ms").alias("_oms"), (F.col("_ho") + F.col("_mo")).alias("_offset"))
+        .join(hour_offsets, on=["_kk", "_h"])
+        .select("_kk", "_ms", (F.col("_ho") + F.col("_mo")).alias("_offset"))
+    )
+    joined = tagged.join(offsets, on=["_kk", "_ms"])
+    in_ms = Window.partitionBy("_kk", "_ms").orderBy(*order)
+    return joined.withColumn("_pos", F.col("_offset") + F.row_number().over(in_ms) - 1).drop(
+        "_kk", "_ms", "_offset"
     )
-    joined = tagged.join(offsets, (F.col(key) == F.col("_k")) & (F.col("_ms") == F.col("_oms"))).drop("_k", "_oms")
-    in_ms = Window.partitionBy(key, "_ms").orderBy(*order)
-    return joined.withColumn("_pos", F.col("_offset") + F.row_number().over(in_ms) - 1).drop("_ms", "_offset")
 
 
 def with_ranges(df: DataFrame, *, range_rows: int, warmup: int) -> DataFrame:
@@ -271,10 +275,11 @@ def volume_average(
     if broken.isEmpty():
         return rows
     # Recompute the affected symbols sequentially, each in a single range.
-    redo_input = ticks.join(broken, on=key, how="left_semi")
+    bad = broken.select(F.col(key).alias("_bad"))
+    redo_input = ticks.join(bad, ticks[key].eqNullSafe(bad["_bad"]), how="left_semi")
     redo = _scan(redo_input, key, price, volume, alpha, 1 << 62, 0, order)
     redo = redo.where(~F.col("_summary")).drop(*internal)
-    kept = rows.join(broken, on=key, how="left_anti")
+    kept = rows.join(bad, rows[key].eqNullSafe(bad["_bad"]), how="left_anti")
     return kept.unionByName(redo)
 
 
