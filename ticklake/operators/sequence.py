@@ -2,7 +2,11 @@
 
 The previous price and the volume average depend on each symbol's rows in
 ``(event_time, tick_id)`` order. Partitioning by symbol alone would put a hot
-symbol, possibly a third of all ticks, into a single task. Instead:
+symbol, possibly a third of all ticks, into a single task.
+
+A small aggregate first measures the largest symbol. When it fits in one range
+(``range_rows``, by default the memory bound of one Python call), each symbol
+is simply one group, ordered inside its task. Otherwise:
 
 1. Every row gets ``_pos``, its 0-based rank within its symbol. Ranks are built
    from per-millisecond counts (an aggregate), running sums over those counts
@@ -14,10 +18,6 @@ symbol, possibly a third of all ticks, into a single task. Instead:
    price (one warm-up row makes it exact), or an Arrow-batched pandas function
    for the volume average, started from the warm-up rows.
 
-When the largest symbol fits in one range (a small aggregate measures it), no
-ranks are needed: each symbol is one group, ordered inside its task, which is
-bounded by the same row limit. Otherwise:
-
 The average decays by 0.9 per row, so a range started ``warmup`` rows early
 agrees with the sequential value. The exact job also checks every boundary:
 the state reached after a range's warm-up must equal, bit for bit, the state
