@@ -40,3 +40,21 @@ def daily_tick_quality(ticks: DataFrame, *, late_seconds: int = 30) -> DataFrame
         _count_if(F.col("volume") == 0).alias("zero_volumes"),
         _count_if(F.unix_micros("received_at") - F.unix_micros("event_time") > F.lit(late_us)).alias("late_arrivals"),
     )
+
+
+def hourly_spread_profile(enriched: DataFrame) -> DataFrame:
+    """Per symbol and UTC hour: quoted spread in basis points and quote quality.
+
+    Means are exact decimal means of the 4-place ``spread_bps``; shares are of
+    the hour's ticks. All figures combine partially before the shuffle.
+    """
+    from ticklake.functions.numeric import exact_mean_4dp
+
+    n = F.count(F.lit(1))
+    return enriched.groupBy("symbol", F.date_trunc("hour", "event_time").alias("hour")).agg(
+        n.cast("bigint").alias("ticks"),
+        exact_mean_4dp("spread_bps").alias("avg_spread_bps"),
+        F.max("spread_bps").alias("max_spread_bps"),
+        (_count_if(F.col("bid") > F.col("ask")) / n).alias("crossed_share"),
+        (_count_if(F.col("bid").isNull() | F.col("ask").isNull()) / n).alias("missing_share"),
+    )

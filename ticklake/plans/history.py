@@ -511,3 +511,26 @@ SELECT trade_date, symbol, CAST(sum(copies) AS BIGINT) AS rows, CAST(count(*) AS
        CAST(sum(CASE WHEN epoch_us(received_at) - epoch_us(event_time) > 30000000 THEN 1 ELSE 0 END) AS BIGINT) AS late_arrivals
 FROM per_id GROUP BY trade_date, symbol
 """
+
+
+def spread_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and UTC hour: mean and max spread in basis points, shares of crossed and missing quotes."""
+    use_utc(spark)
+    return quality.hourly_spread_profile(enrich(tables.trade_ticks(spark, data_dir)))
+
+
+SPREAD_PROFILE_SQL = """
+WITH e AS (
+  SELECT symbol, date_trunc('hour', timezone('UTC', event_time)) AS hour, bid, ask,
+         CASE WHEN (coalesce(bid, price) + coalesce(ask, price)) / 2 > 0
+              THEN floor((coalesce(ask, price) - coalesce(bid, price)) / ((coalesce(bid, price) + coalesce(ask, price)) / 2) * 10000 * 10000 + 0.5) / 10000
+              ELSE 0.0 END AS spread_bps
+  FROM trade_ticks
+)
+SELECT symbol, hour, CAST(count(*) AS BIGINT) AS ticks,
+       CAST(sum(CAST(spread_bps AS DECIMAL(18,4))) AS DOUBLE) / count(spread_bps) AS avg_spread_bps,
+       max(spread_bps) AS max_spread_bps,
+       sum(CASE WHEN bid > ask THEN 1 ELSE 0 END) / count(*) AS crossed_share,
+       sum(CASE WHEN bid IS NULL OR ask IS NULL THEN 1 ELSE 0 END) / count(*) AS missing_share
+FROM e GROUP BY symbol, hour
+"""
