@@ -44,6 +44,7 @@ CASES = [
     ("missing_day", landed.landing_missing_day_job, landed.LANDING_MISSING_DAY_SQL, []),
     ("date_mismatch", landed.landing_date_mismatch_job, landed.LANDING_DATE_MISMATCH_SQL, []),
     ("vwap_pieces", landed.landed_vwap_pieces_job, landed.LANDED_VWAP_PIECES_SQL, []),
+    ("feed_gaps", history.feed_gap_job, history.FEED_GAP_SQL, []),
     ("spread_profile", history.spread_profile_job, history.SPREAD_PROFILE_SQL, []),
     ("tick_quality", history.tick_quality_job, history.TICK_QUALITY_SQL, []),
     ("landed_bars", landed.landed_ticks_vwap_job, landed.LANDED_TICKS_VWAP_SQL, []),

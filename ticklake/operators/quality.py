@@ -58,3 +58,35 @@ def hourly_spread_profile(enriched: DataFrame) -> DataFrame:
         (_count_if(F.col("bid") > F.col("ask")) / n).alias("crossed_share"),
         (_count_if(F.col("bid").isNull() | F.col("ask").isNull()) / n).alias("missing_share"),
     )
+
+
+def feed_gaps(
+    ticks: DataFrame,
+    *,
+    min_gap_seconds: int = 60,
+    session_start: str = "14:30:00",
+    session_end: str = "21:00:00",
+) -> DataFrame:
+    """Silences longer than ``min_gap_seconds`` between a symbol's consecutive ticks in the session.
+
+    Consecutive means adjacent in ``(event_time, tick_id)`` order; both ticks
+    must fall on the same UTC day inside ``[session_start, session_end)``. The
+    previous tick comes from the skew-safe ``previous_value``.
+    """
+    from ticklake.operators.sequence import previous_value
+
+    with_prev = previous_value(ticks.select("tick_id", "symbol", "event_time"), "event_time", alias="gap_start")
+    t = F.date_format("event_time", "HH:mm:ss")
+    p = F.date_format("gap_start", "HH:mm:ss")
+    in_session = (
+        (t >= F.lit(session_start)) & (t < F.lit(session_end))
+        & (p >= F.lit(session_start)) & (p < F.lit(session_end))
+        & (F.to_date("event_time") == F.to_date("gap_start"))
+    )
+    gap_us = F.unix_micros("event_time") - F.unix_micros("gap_start")
+    return with_prev.where(F.col("gap_start").isNotNull() & in_session & (gap_us > F.lit(int(min_gap_seconds) * 1_000_000))).select(
+        "symbol",
+        "gap_start",
+        F.col("event_time").alias("gap_end"),
+        (gap_us / F.lit(1_000_000.0)).alias("gap_seconds"),
+    )

@@ -534,3 +534,27 @@ SELECT symbol, hour, CAST(count(*) AS BIGINT) AS ticks,
        sum(CASE WHEN bid IS NULL OR ask IS NULL THEN 1 ELSE 0 END) / count(*) AS missing_share
 FROM e GROUP BY symbol, hour
 """
+
+
+def feed_gap_job(spark: SparkSession, data_dir: str, min_gap_seconds: int = 60) -> DataFrame:
+    """Per symbol, silences over a minute between consecutive ticks inside the regular session."""
+    use_utc(spark)
+    return quality.feed_gaps(tables.trade_ticks(spark, data_dir), min_gap_seconds=min_gap_seconds)
+
+
+FEED_GAP_SQL = """
+WITH p AS (
+  SELECT symbol, event_time,
+         lag(event_time) OVER (PARTITION BY symbol ORDER BY event_time, tick_id) AS gap_start
+  FROM trade_ticks
+), q AS (
+  SELECT *, strftime(timezone('UTC', event_time), '%H:%M:%S') AS t, strftime(timezone('UTC', gap_start), '%H:%M:%S') AS pt,
+         epoch_us(event_time) - epoch_us(gap_start) AS gap_us
+  FROM p WHERE gap_start IS NOT NULL
+)
+SELECT symbol, gap_start, event_time AS gap_end, gap_us / 1000000.0 AS gap_seconds
+FROM q
+WHERE t >= '14:30:00' AND t < '21:00:00' AND pt >= '14:30:00' AND pt < '21:00:00'
+  AND CAST(timezone('UTC', event_time) AS DATE) = CAST(timezone('UTC', gap_start) AS DATE)
+  AND gap_us > 60000000
+"""
