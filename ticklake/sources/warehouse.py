@@ -54,7 +54,7 @@ def register_table(
     """
     full = f"{database}.{name}" if database else name
     if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        ensure_database(spark, database)
     spark.sql(f"DROP TABLE IF EXISTS {_quoted(full)}")
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     part = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
@@ -64,6 +64,14 @@ def register_table(
     return full
 
 
+def ensure_database(spark: SparkSession, database: str) -> None:
+    """Create ``database`` if missing, with its folder under the shared checkpoint root."""
+    from ticklake.session import checkpoint_root
+
+    location = f"{checkpoint_root(spark)}/catalog/{database}.db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+
+
 def _quoted(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
@@ -86,7 +94,7 @@ def publish_version(
     df.write.mode("overwrite").parquet(path)
     quoted = _quoted(table)
     if "." in table:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.split('.')[0]}`")
+        ensure_database(spark, table.split(".")[0])
     if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {quoted}")
