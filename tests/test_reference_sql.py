@@ -5,7 +5,7 @@ import math
 import pytest
 
 from conftest import assert_same_rows, duck
-from ticklake.plans import end_to_end, feed, history, landed
+from ticklake.plans import end_to_end, feed, history, landed, streams
 
 CASES = [
     ("enrich", history.enrich_ticks_job, history.ENRICH_TICKS_SQL, ["ingested_at"]),
@@ -44,6 +44,12 @@ CASES = [
     ("missing_day", landed.landing_missing_day_job, landed.LANDING_MISSING_DAY_SQL, []),
     ("date_mismatch", landed.landing_date_mismatch_job, landed.LANDING_DATE_MISMATCH_SQL, []),
     ("vwap_pieces", landed.landed_vwap_pieces_job, landed.LANDED_VWAP_PIECES_SQL, []),
+    ("kafka_source", streams.kafka_source_job, streams.KAFKA_SOURCE_SQL, []),
+    ("stream_enrich", streams.stream_ticks_to_landing_job, streams.STREAM_ENRICH_SQL, []),
+    ("stream_alerts", streams.stream_alerts_to_landing_job, streams.STREAM_ALERTS_SQL, []),
+    ("stream_alerts_restart", streams.stream_alerts_restart_job, streams.STREAM_ALERTS_SQL, []),
+    ("stream_enrich_restart", streams.stream_enrich_restart_job, streams.STREAM_ENRICH_RESTART_SQL, []),
+    ("stream_prices", streams.stream_latest_prices_job, streams.STREAM_LATEST_PRICES_SQL, []),
     ("feed_gaps", history.feed_gap_job, history.FEED_GAP_SQL, []),
     ("spread_profile", history.spread_profile_job, history.SPREAD_PROFILE_SQL, []),
     ("tick_quality", history.tick_quality_job, history.TICK_QUALITY_SQL, []),

@@ -558,3 +558,36 @@ WHERE t >= '14:30:00' AND t < '21:00:00' AND pt >= '14:30:00' AND pt < '21:00:00
   AND CAST(timezone('UTC', event_time) AS DATE) = CAST(timezone('UTC', gap_start) AS DATE)
   AND gap_us > 60000000
 """
+
+
+def spike_alerts_sql(order_by: str) -> str:
+    """Both alert rules in DuckDB SQL, each symbol's ticks taken in ``order_by`` order."""
+    return f"""
+WITH RECURSIVE ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY {order_by}) AS rn FROM trade_ticks
+),
+rec(symbol, rn, tick_id, event_time, price, volume, prev, a, s) AS (
+  SELECT symbol, rn, tick_id, event_time, price, volume, NULL::DOUBLE, CAST(volume AS DOUBLE),
+         0.9::DOUBLE * CAST(volume AS DOUBLE) + 0.1::DOUBLE * CAST(volume AS DOUBLE)
+  FROM ordered WHERE rn = 1
+  UNION ALL
+  SELECT o.symbol, o.rn, o.tick_id, o.event_time, o.price, o.volume, r.price,
+         CASE WHEN r.s <> 0 THEN r.s ELSE CAST(o.volume AS DOUBLE) END,
+         0.9::DOUBLE * (CASE WHEN r.s <> 0 THEN r.s ELSE CAST(o.volume AS DOUBLE) END) + 0.1::DOUBLE * CAST(o.volume AS DOUBLE)
+  FROM rec r JOIN ordered o ON o.symbol = r.symbol AND o.rn = r.rn + 1
+), c AS (
+  SELECT *, CASE WHEN prev IS NOT NULL AND prev <> 0 THEN abs(price - prev) / prev END AS chg,
+         CASE WHEN a > 0 THEN CAST(volume AS DOUBLE) / a ELSE 1.0 END AS ratio
+  FROM rec
+)
+SELECT tick_id, symbol, event_time, 'PRICE_SPIKE' AS alert_type,
+       CASE WHEN chg >= 0.04 THEN 'HIGH' ELSE 'MEDIUM' END AS severity, 2.0::DOUBLE AS threshold,
+       floor(prev * 10000 + 0.5) / 10000 AS prev_price, floor(price * 10000 + 0.5) / 10000 AS curr_price,
+       floor(chg * 100 * 10000 + 0.5) / 10000 AS pct_change,
+       NULL::BIGINT AS curr_volume, NULL::DOUBLE AS avg_volume, NULL::DOUBLE AS volume_ratio
+FROM c WHERE chg >= 0.02
+UNION ALL
+SELECT tick_id, symbol, event_time, 'VOLUME_SPIKE', 'MEDIUM', 5.0::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE,
+       volume, floor(a + 0.5), floor(ratio * 100 + 0.5) / 100
+FROM c WHERE ratio >= 5.0
+"""
