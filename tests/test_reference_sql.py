@@ -5,7 +5,7 @@ import math
 import pytest
 
 from conftest import assert_same_rows, duck
-from ticklake.plans import end_to_end, feed, history, landed, streams
+from ticklake.plans import curated_build, end_to_end, feed, history, landed, streams
 
 CASES = [
     ("enrich", history.enrich_ticks_job, history.ENRICH_TICKS_SQL, ["ingested_at"]),
@@ -44,6 +44,10 @@ CASES = [
     ("missing_day", landed.landing_missing_day_job, landed.LANDING_MISSING_DAY_SQL, []),
     ("date_mismatch", landed.landing_date_mismatch_job, landed.LANDING_DATE_MISMATCH_SQL, []),
     ("vwap_pieces", landed.landed_vwap_pieces_job, landed.LANDED_VWAP_PIECES_SQL, []),
+    ("build_day", curated_build.curated_build_day_job, curated_build.CURATED_BUILD_DAY_SQL, []),
+    ("backfill", curated_build.curated_backfill_job, curated_build.CURATED_BACKFILL_SQL, []),
+    ("catalog", curated_build.curated_catalog_job, curated_build.CURATED_CATALOG_SQL, []),
+    ("drain", curated_build.drain_then_curate_job, curated_build.DRAIN_THEN_CURATE_SQL, []),
     ("kafka_source", streams.kafka_source_job, streams.KAFKA_SOURCE_SQL, []),
     ("stream_enrich", streams.stream_ticks_to_landing_job, streams.STREAM_ENRICH_SQL, []),
     ("stream_alerts", streams.stream_alerts_to_landing_job, streams.STREAM_ALERTS_SQL, []),

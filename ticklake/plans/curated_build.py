@@ -317,3 +317,60 @@ def drain_then_curate_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("built", F.lit(False)).alias("built"),
         F.coalesce("fact_rows", F.lit(0)).cast("bigint").alias("fact_rows"),
     )
+
+
+# ---------------------------------------------------------------- SQL of the build's figures
+
+# Accepted landed lines per topic, folder and trade date, with distinct symbols.
+ACCEPTED_LINES_SQL = r"""
+WITH objs AS (
+  SELECT topic, record_date, line FROM landing_lines
+  WHERE CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END
+), t AS (
+  SELECT topic, record_date, line,
+         CASE WHEN regexp_matches(line ->> '$.timestamp', '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$')
+              THEN try_cast(line ->> '$.timestamp' AS TIMESTAMPTZ) END AS rt
+  FROM objs
+), ok AS (
+  SELECT * FROM t WHERE rt IS NOT NULL AND (line ->> '$.symbol') IS NOT NULL AND (
+    (topic = 'enriched-ticks' AND json_type(line, '$.price') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                              AND json_type(line, '$.volume') IN ('BIGINT', 'UBIGINT'))
+    OR topic = 'vwap-ticks'
+    OR (topic = 'alerts' AND (line ->> '$.alert_type') IS NOT NULL))
+)
+SELECT CASE topic WHEN 'enriched-ticks' THEN 'fact_tick_events' WHEN 'vwap-ticks' THEN 'fact_vwap' ELSE 'agg_alerts' END AS table_name,
+       topic, record_date, CAST(timezone('UTC', rt) AS DATE) AS trade_date, line ->> '$.symbol' AS symbol
+FROM ok
+"""
+
+CURATED_BUILD_DAY_SQL = f"""
+WITH acc AS ({ACCEPTED_LINES_SQL}), day AS (SELECT * FROM acc WHERE record_date = DATE '2026-03-04')
+SELECT 'dim_symbols' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM listed_symbols
+UNION ALL SELECT table_name, CAST(count(*) AS BIGINT) FROM day GROUP BY table_name
+UNION ALL SELECT 'agg_daily_summary', CAST(count(DISTINCT (trade_date, symbol)) AS BIGINT) FROM day
+  WHERE table_name = 'fact_tick_events' HAVING count(*) > 0
+"""
+
+CURATED_BACKFILL_SQL = f"""
+WITH acc AS ({ACCEPTED_LINES_SQL})
+SELECT 'dim_symbols' AS table_name, NULL::DATE AS trade_date, CAST(count(*) AS BIGINT) AS row_count FROM listed_symbols
+UNION ALL SELECT table_name, trade_date, CAST(count(*) AS BIGINT) FROM acc GROUP BY table_name, trade_date
+UNION ALL SELECT 'agg_daily_summary', trade_date, CAST(count(DISTINCT symbol) AS BIGINT) FROM acc
+  WHERE table_name = 'fact_tick_events' GROUP BY trade_date
+"""
+
+CURATED_CATALOG_SQL = f"""
+WITH b AS ({CURATED_BACKFILL_SQL})
+SELECT table_name, CAST(sum(row_count) AS BIGINT) AS row_count,
+       CASE table_name WHEN 'dim_symbols' THEN '' WHEN 'fact_tick_events' THEN 'trade_date,symbol'
+            WHEN 'fact_vwap' THEN 'trade_date,symbol' ELSE 'trade_date' END AS partition_columns
+FROM b GROUP BY table_name
+"""
+
+DRAIN_THEN_CURATE_SQL = f"""
+WITH acc AS ({ACCEPTED_LINES_SQL}),
+facts AS (SELECT record_date, count(*) AS n FROM acc WHERE table_name = 'fact_tick_events' GROUP BY record_date),
+runs AS (SELECT run_date, bool_or(status = 'COMPLETED') AS built FROM feed_runs GROUP BY run_date)
+SELECT r.run_date, r.built, CAST(CASE WHEN r.built THEN coalesce(f.n, 0) ELSE 0 END AS BIGINT) AS fact_rows
+FROM runs r LEFT JOIN facts f ON f.record_date = r.run_date
+"""
