@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.llm.words import let, words_of
+from ticklake.llm.words import computed_once, let, words_of
 
 #: Frequent lower-case function words of English, French, German and Spanish.
 STOP_WORDS = (
@@ -79,12 +79,12 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     words = F.col("_words")
     total = lambda of: F.aggregate(words, F.lit(0).cast("long"), lambda n, w: n + of(w))
     counted = counted.withColumns({
-        "n_words": F.size(words).cast("long"),
+        "n_words": computed_once(F.size(words).cast("long")),
         "word_chars": total(lambda w: F.length(w)),
         "n_symbols": F.regexp_count(body, F.lit("[#*$%&|<>]")).cast("long"),
         "n_lines": F.size("_lines").cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "n_repeat_words": _repeat_words(words).cast("long"),
+        "n_repeat_words": computed_once(_repeat_words(words).cast("long")),
         "_stop": F.size(F.filter(words, lambda w: w.isin(STOP_WORDS))),
     })
     per_word = lambda n: F.coalesce(F.try_divide(F.col(n), F.col("n_words")), F.lit(0.0))

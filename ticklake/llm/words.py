@@ -19,3 +19,12 @@ def words_of(text: Column) -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, however often the body uses it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def computed_once(value: Column) -> Column:
+    """The same value, marked so that the planner computes it in one place.
+
+    Spark moves a filter on a derived column below the projection by copying the column's whole expression into the
+    filter. It doesn't copy one that depends on the partition, as this always true condition does.
+    """
+    return F.when(F.spark_partition_id() >= 0, value)
