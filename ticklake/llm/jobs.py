@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ticklake.llm import quality_rules
+from ticklake.llm import mixing, packing, personal_data, quality_rules, shingle_join
 from ticklake.sources.tables import read_table
 
 
@@ -15,3 +16,33 @@ def quality_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "failed_rules",
     )
+
+
+def similar_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shingle-set size and near-copy component of every document."""
+    return shingle_join.similar_components(read_table(spark, data_dir, "documents"))
+
+
+def packed_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every piece of every document in training sequences of 2048 tokens."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents"))
+
+
+def personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts of the basic kinds, a digest of their spans, and all spans as text."""
+    spans = personal_data.scan(read_table(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "spans")
+    joined = lambda found: F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = ("email", "ip", "card", "phone")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    return spans.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in base],
+        F.sha2(joined(F.filter("spans", lambda s: s["kind"].isin(*base))), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"),
+    )
+
+
+def source_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix by source weights takes of every document."""
+    mixed = mixing.mix(read_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
