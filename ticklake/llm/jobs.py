@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.llm import mixing, packing, personal_data, quality_rules, shingle_join
+from ticklake.llm import main_text, mixing, packing, personal_data, quality_rules, shingle_join, url_rules, warc
+from ticklake.session import run_folder
 from ticklake.sources.tables import read_table
 
 
@@ -46,3 +47,25 @@ def source_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix by source weights takes of every document."""
     mixed = mixing.mix(read_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+#: Hosts and paths with a known verdict.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def page_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = main_text.extract_pages(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def page_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every web page as WARC records, read the archives back, and tell what each holds."""
+    path = run_folder(spark, "warc")
+    warc.write_archive(read_table(spark, data_dir, "pages"), path)
+    return warc.payload_digests(warc.read_archive(spark, path))
+
+
+def url_verdicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each web page's URL is blocked, by the listed rules or by those mined from them."""
+    return url_rules.judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
