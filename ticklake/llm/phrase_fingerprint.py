@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticklake.llm.words import let
+
 SAMPLE = 128
 #: Names are sampled from this level on; below it, phrases are a few letters long and occur in any text.
 LOWEST_LEVEL = 3
@@ -95,8 +97,9 @@ def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerpri
 
 def with_likeness(docs: DataFrame, a: str, b: str, name: str) -> DataFrame:
     """Append the likeness of two fingerprint columns, in built-in functions; null if either is null."""
-    cut = lambda f: F.filter(F.transform(F.sequence(F.lit(1), F.length(f) + 1, F.lit(8)), lambda k: F.substring(f, k, F.lit(8))), lambda p: p != "")
-    x, y = cut(F.col(a)), cut(F.col(b))
-    union = F.slice(F.array_sort(F.array_union(x, y)), 1, SAMPLE)
-    shared = F.size(F.array_intersect(union, F.array_intersect(x, y)))
-    return docs.withColumn(name, F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), F.coalesce(F.try_divide(shared, F.size(union)), F.lit(1.0))))
+    names = lambda f: F.regexp_extract_all(F.col(f), F.lit("[0-9a-f]{8}"), F.lit(0))
+    share = let(F.struct(names(a).alias("x"), names(b).alias("y")), lambda p: let(
+        F.slice(F.sort_array(F.array_union(p["x"], p["y"])), 1, SAMPLE),
+        lambda union: F.try_divide(F.size(F.array_intersect(union, F.array_intersect(p["x"], p["y"]))), F.size(union)),
+    ))
+    return docs.withColumn(name, F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), F.coalesce(share, F.lit(1.0))))
