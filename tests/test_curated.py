@@ -98,3 +98,24 @@ def test_stream_landed_files_feed_the_build(spark, small_dir):
     curated_build.backfill(spark, lines, tables.listed_symbols(spark, small_dir), out, database="test_stream")
     facts = curated_build.read_curated(spark, out, "fact_tick_events").count()
     assert facts == landed.count()
+
+
+def test_runs_of_the_job_add_to_one_lasting_zone(spark, small_dir):
+    root = run_folder(spark, "test-zone")
+    days = ["2026-03-04", "2026-03-05"]
+    for day in days:
+        curated_build.curated_build_day_job(spark, small_dir, day, root=root, database="test_zone").collect()
+    held = {str(r[0]) for r in spark.table("test_zone.fact_tick_events").select("trade_date").distinct().collect()}
+    assert held >= set(days)
+
+
+def test_names_show_no_rows_of_another_zone(spark, small_dir):
+    lines, symbols = tables.landing_lines(spark, small_dir), tables.listed_symbols(spark, small_dir)
+    days = curated_build.landed_dates(lines)[:1]
+    first, second = run_folder(spark, "test-a"), run_folder(spark, "test-b")
+    alert = '{"alert_type": "PRICE_SPIKE", "symbol": "A", "timestamp": "2026-03-02T15:00:00Z"}'  # made up for the test
+    row = spark.createDataFrame([("a/x.json", 1, "alerts", dt.date.fromisoformat(days[0]), alert)], lines.schema)
+    curated_build.build_day(spark, lines.unionByName(row), symbols, days[0], first, database="test_names")
+    assert spark.catalog.tableExists("test_names.agg_alerts")
+    curated_build.build_day(spark, lines.where("topic <> 'alerts'"), symbols, days[0], second, database="test_names")
+    assert not spark.catalog.tableExists("test_names.agg_alerts")

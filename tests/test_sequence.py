@@ -43,22 +43,19 @@ def make_rows(n=600, seed=3):
 
 
 @pytest.mark.parametrize(
-    "range_rows,warmup,verify,n",
-    [(40, 10, True, 600), (25, 25, True, 600), (400, 400, False, 2400), (10**6, 1000, True, 600)],
+    "range_rows,warmup,n",
+    [(40, 10, 600), (25, 25, 600), (400, 400, 2400), (10**6, 1000, 600)],
 )
-def test_split_scan_matches_recurrence(spark, range_rows, warmup, verify, n):
+def test_split_scan_matches_recurrence(spark, range_rows, warmup, n):
     rows = make_rows(n)
     df = spark.createDataFrame(rows, "tick_id bigint, symbol string, event_time timestamp, price double, volume bigint")
-    got = volume_average(df, range_rows=range_rows, warmup=warmup, verify=verify).collect()
+    got = volume_average(df, range_rows=range_rows, warmup=warmup).collect()
     expected = brute_force(rows)
     assert len(got) == len(rows)
     for r in got:
         choices = expected[r.tick_id]
         assert r.prev_price in [p for p, _a in choices]
-        if verify:
-            assert r.avg_volume in [a for _p, a in choices]
-        else:
-            assert any(abs(r.avg_volume - a) <= 1e-9 * max(abs(a), 1.0) for _p, a in choices)
+        assert r.avg_volume in [a for _p, a in choices]
 
 
 def test_previous_value_across_ranges(spark):
@@ -69,3 +66,13 @@ def test_previous_value_across_ranges(spark):
     assert len(got) == len(rows)
     for r in got:
         assert r.prev_price in [p for p, _a in expected[r.tick_id]]
+
+
+@pytest.mark.parametrize("still", [0, 100])
+def test_long_runs_of_equal_volumes_across_ranges(spark, still):
+    t0 = dt.datetime(2026, 3, 2, 14, 30)
+    volumes = [700, 300, 1100] + [still] * 700 + [500, 900] + [still] * 150
+    rows = [(i, "HOT", t0 + dt.timedelta(milliseconds=i), 100.0, v) for i, v in enumerate(volumes)]
+    df = spark.createDataFrame(rows, "tick_id bigint, symbol string, event_time timestamp, price double, volume bigint")
+    got = {r.tick_id: r.avg_volume for r in volume_average(df, range_rows=200, warmup=50).collect()}
+    assert got == {i: found[0][1] for i, found in brute_force(rows).items()}

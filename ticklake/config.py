@@ -36,9 +36,15 @@ LANDING_RECORDS_PER_FILE = 5
 # Warm-up rows that start an independent range of a symbol's volume average.
 # 0.9**400 is below 1e-18, so a range started this far back agrees with the
 # sequential average to far better than 1e-9; 1000 rows make it bit-identical
-# in practice, and the exact job verifies that at every range boundary.
+# in practice. Every range boundary is verified, whatever the warm-up.
 EMA_WARMUP_FAST = 400
 EMA_WARMUP_EXACT = 1000
 
-# Upper bound on rows handed to one Python call of the sequential scan.
+# Rows of a range of the sequential scan: the most that one Python call gets,
+# and a shorter length that spreads one hot symbol over many tasks.
 MAX_RANGE_ROWS = 2_000_000
+SHORT_RANGE_ROWS = 20_000
+
+# Messages that a stream takes from the topic for one micro-batch, so that the
+# first batch after a start is no larger than later ones.
+MAX_BATCH_MESSAGES = 1_000_000

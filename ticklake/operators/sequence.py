@@ -4,9 +4,7 @@ The previous price and the volume average depend on each symbol's rows in
 ``(event_time, tick_id)`` order. Partitioning by symbol alone would put a hot
 symbol, possibly a third of all ticks, into a single task.
 
-A small aggregate first measures the largest symbol. When it fits in one range
-(``range_rows``, by default the memory bound of one Python call), each symbol
-is simply one group, ordered inside its task. Otherwise:
+So every symbol is cut into ranges of a fixed length, whatever its size:
 
 1. Every row gets ``_pos``, its 0-based rank within its symbol. Ranks are built
    from per-millisecond counts (an aggregate), running sums over those counts
@@ -21,8 +19,9 @@ is simply one group, ordered inside its task. Otherwise:
 The average decays by 0.9 per row, so a range started ``warmup`` rows early
 agrees with the sequential value. The exact job also checks every boundary:
 the state reached after a range's warm-up must equal, bit for bit, the state
-its predecessor ended with. Symbols with a mismatch are recomputed in one
-range, so the result is always that of the sequential definition.
+its predecessor ended with. A range with a mismatch, as after long runs of equal
+or zero volumes, is run again from its predecessor's end state, until all agree;
+the result is always that of the sequential definition.
 """
 
 from __future__ import annotations
@@ -104,20 +103,6 @@ def with_ranges(df: DataFrame, *, range_rows: int, warmup: int) -> DataFrame:
     )
 
 
-def largest_group_rows(df: DataFrame, key: str) -> int:
-    """Row count of the largest ``key`` group (one small aggregate)."""
-    row = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()
-    return int(row[0] or 0)
-
-
-def choose_range_rows(df: DataFrame, key: str, warmup: int) -> int:
-    """Split the largest symbol over the cluster's cores, within memory bounds."""
-    spark = df.sparkSession
-    cores = max(int(spark.sparkContext.defaultParallelism), 1)
-    per_core = math.ceil(largest_group_rows(df, key) / cores)
-    return int(min(config.MAX_RANGE_ROWS, max(warmup, 1, per_core)))
-
-
 def previous_value(
     df: DataFrame,
     column: str = "price",
@@ -125,20 +110,15 @@ def previous_value(
     key: str = "symbol",
     order: tuple[str, ...] = ORDER,
     alias: str = "prev_price",
-    range_rows: int | None = None,
+    range_rows: int = config.MAX_RANGE_ROWS,
 ) -> DataFrame:
     """Each row's preceding ``column`` within ``key`` in ``order``; null first.
 
-    Runs entirely in the JVM: a ``lag`` window per symbol when every symbol fits
-    in ``range_rows``, else over bounded ranges, each with its predecessor's
-    last row as a single warm-up row.
+    Runs entirely in the JVM: a ``lag`` window over each range, which has its
+    predecessor's last row as a single warm-up row.
     """
-    size = range_rows or config.MAX_RANGE_ROWS
-    if largest_group_rows(df, key) <= size:
-        whole = Window.partitionBy(key).orderBy(*order)
-        return df.withColumn(alias, F.lag(column).over(whole))
     positioned = with_positions(df, key=key, order=order)
-    ranged = with_ranges(positioned, range_rows=size, warmup=1)
+    ranged = with_ranges(positioned, range_rows=range_rows, warmup=1)
     w = Window.partitionBy(key, "_range").orderBy("_pos")
     return (
         ranged.withColumn(alias, F.lag(column).over(w))
@@ -159,61 +139,57 @@ def _ema_schema(df: DataFrame, key: str) -> T.StructType:
     return T.StructType(fields + extra)
 
 
+def _averages(volumes: list[float], state: float, alpha: float) -> list[float]:
+    """The average each volume is compared with, and last the one stored at the end; nan: none stored yet."""
+    seen = []
+    for v in volumes:
+        a = state if (state == state and state != 0.0) else v
+        seen.append(a)
+        state = (1.0 - alpha) * a + alpha * v
+    return [*seen, state]
+
+
 def _ema_function(key: str, price: str, volume: str, alpha: float, schema: T.StructType):
-    decay = 1.0 - alpha
     names = [f.name for f in schema.fields]
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_pos", kind="stable").reset_index(drop=True)
         warm = pdf["_warm"].to_numpy(dtype=bool)
-        vols = pdf[volume].astype("float64").tolist()
-        n = len(vols)
-        avg = [0.0] * n
-        state = math.nan  # nan: no stored average yet
-        start = math.nan
-        first_live = int(np.argmin(warm)) if not warm.all() else n
-        for i in range(n):
-            if i == first_live:
-                start = state
-            v = vols[i]
-            a = state if (state == state and state != 0.0) else v
-            avg[i] = a
-            state = decay * a + alpha * v
-        prices = pdf[price].astype("float64")
+        if warm.all():
+            return pd.DataFrame(columns=names)
+        first_live = int(np.argmin(warm))
+        volumes = pdf[volume].astype("float64").tolist()
+        warmed = _averages(volumes[:first_live], math.nan, alpha)
+        live = _averages(volumes[first_live:], warmed[-1], alpha)
         out = pdf.assign(
-            prev_price=prices.shift(1),
-            avg_volume=avg,
+            prev_price=pdf[price].astype("float64").shift(1),
+            avg_volume=warmed[:-1] + live[:-1],
             _summary=False,
             _start=math.nan,
             _end=math.nan,
         )
         out = out[~warm].drop(columns=["_warm"])
-        if out.empty:
-            return out[names]
         # One extra row carries the range's boundary states; its other columns
         # repeat a real row so every column keeps its type.
         summary = out.iloc[[0]].copy()
         summary["_summary"] = True
-        summary["_start"] = start
-        summary["_end"] = state
+        summary["_start"] = warmed[-1]
+        summary["_end"] = live[-1]
         return pd.concat([out, summary], ignore_index=True)[names]
 
     return run
 
 
-def _whole_group_function(price: str, volume: str, alpha: float, order: tuple[str, ...]):
-    decay = 1.0 - alpha
+def _resume_function(volume: str, alpha: float):
+    """Run one range again from the state in ``_prior_end``."""
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(list(order), kind="stable").reset_index(drop=True)
-        vols = pdf[volume].astype("float64").tolist()
-        avg = [0.0] * len(vols)
-        state = math.nan
-        for i, v in enumerate(vols):
-            a = state if (state == state and state != 0.0) else v
-            avg[i] = a
-            state = decay * a + alpha * v
-        return pdf.assign(prev_price=pdf[price].astype("float64").shift(1), avg_volume=avg)
+        pdf = pdf.sort_values(["_summary", "_pos"], kind="stable").reset_index(drop=True)
+        state = float(pdf["_prior_end"].iloc[0])
+        live = _averages(pdf[volume].astype("float64").tolist()[:-1], state, alpha)
+        pdf["avg_volume"] = [*live[:-1], math.nan]
+        pdf.loc[len(pdf) - 1, ["_start", "_end"]] = [state, live[-1]]
+        return pdf.drop(columns=["_prior_end"])
 
     return run
 
@@ -235,8 +211,7 @@ def volume_average(
     volume: str = "volume",
     alpha: float = config.VOLUME_EMA_ALPHA,
     warmup: int = config.EMA_WARMUP_EXACT,
-    range_rows: int | None = None,
-    verify: bool = True,
+    range_rows: int = config.MAX_RANGE_ROWS,
     order: tuple[str, ...] = ORDER,
 ) -> DataFrame:
     """Add ``prev_price`` and ``avg_volume``, the average each row is compared with.
@@ -244,43 +219,21 @@ def volume_average(
     Per symbol in ``order`` (by default ``(event_time, tick_id)``), across days without reset:
     ``a`` is the stored average, or the row's own volume when none is stored or
     it is 0; the row sees ``a``, then ``(1 - alpha) * a + alpha * volume`` is
-    stored. A symbol larger than ``range_rows`` (default: the memory bound of
-    one Python call) is split into ranges; with ``verify`` the result then still
-    equals the sequential recurrence exactly, without it each range is started
-    from ``warmup`` earlier rows.
+    stored. Symbols are cut into ranges of ``range_rows``, each started from
+    ``warmup`` earlier rows and run again where that start was not exact, so
+    the result equals the sequential recurrence and no task holds more than a range.
     """
-    size = range_rows or config.MAX_RANGE_ROWS
-    if largest_group_rows(ticks, key) <= size:
-        schema = T.StructType(
-            [T.StructField(f.name, f.dataType, True) for f in ticks.schema.fields]
-            + [T.StructField("prev_price", T.DoubleType()), T.StructField("avg_volume", T.DoubleType())]
-        )
-        return ticks.groupBy(key).applyInPandas(_whole_group_function(price, volume, alpha, order), schema)
-    scanned = _scan(ticks, key, price, volume, alpha, size, warmup, order)
-    internal = ["_pos", "_range", "_summary", "_start", "_end"]
-    if not verify:
-        return scanned.where(~F.col("_summary")).drop(*internal)
-
     ensure_checkpoint_dir(ticks.sparkSession)
-    scanned = scanned.checkpoint(eager=True)
-    summary = scanned.where(F.col("_summary")).select(key, "_range", "_start", "_end")
+    scanned = _scan(ticks, key, price, volume, alpha, range_rows, warmup, order).checkpoint(eager=True)
     prior_end = F.lag("_end").over(Window.partitionBy(key).orderBy("_range"))
-    broken = (
-        summary.withColumn("_prior_end", prior_end)
-        .where((F.col("_range") > 0) & ~F.col("_start").eqNullSafe(F.col("_prior_end")))
-        .select(key)
-        .distinct()
-    )
-    rows = scanned.where(~F.col("_summary")).drop(*internal)
-    if broken.isEmpty():
-        return rows
-    # Recompute the affected symbols sequentially, each in a single range.
-    bad = broken.select(F.col(key).alias("_bad"))
-    redo_input = ticks.join(bad, ticks[key].eqNullSafe(bad["_bad"]), how="left_semi")
-    redo = _scan(redo_input, key, price, volume, alpha, 1 << 62, 0, order)
-    redo = redo.where(~F.col("_summary")).drop(*internal)
-    kept = rows.join(bad, rows[key].eqNullSafe(bad["_bad"]), how="left_anti")
-    return kept.unionByName(redo)
+    while True:
+        summary = scanned.where("_summary").select(F.col(key).alias("_k"), F.col("_range").alias("_r"), "_start", prior_end.alias("_prior_end"))
+        broken = summary.where((F.col("_r") > 0) & ~F.col("_start").eqNullSafe(F.col("_prior_end"))).drop("_start").checkpoint(eager=True)
+        if broken.isEmpty():
+            return scanned.where("NOT _summary").drop("_pos", "_range", "_summary", "_start", "_end")
+        same = F.col(key).eqNullSafe(F.col("_k")) & (F.col("_range") == F.col("_r"))
+        again = scanned.join(broken, same).drop("_k", "_r").groupBy(key, "_range").applyInPandas(_resume_function(volume, alpha), scanned.schema)
+        scanned = scanned.join(broken, same, "left_anti").unionByName(again).checkpoint(eager=True)
 
 
 def volume_ratio(avg_volume: str = "avg_volume", volume: str = "volume"):

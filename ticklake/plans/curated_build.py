@@ -183,12 +183,17 @@ def _build(spark, lines, symbols, processing_dates, root, database) -> list[tupl
 
 
 def register_all(spark: SparkSession, root: str, *, database: str = "curated") -> list[str]:
-    """Register every written curated table under ``database`` and recover its partitions."""
+    """Register every written curated table under ``database`` and recover its partitions.
+
+    A table that ``root`` doesn't hold loses its registration, so the names never show another zone's rows.
+    """
     names = []
     for name, (schema, parts, _cols) in TABLES.items():
         path = f"{root.rstrip('/')}/{name}"
         if _path_exists(spark, path):
             names.append(warehouse.register_table(spark, name, path, schema, parts, database=database))
+        else:
+            spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
     return names
 
 
@@ -234,31 +239,37 @@ def table_date_counts(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
-def curated_build_day_job(spark: SparkSession, data_dir: str, processing_date: str = landed.DEFAULT_DATE) -> DataFrame:
-    """Build the five curated tables for one processing date; report rows per table written."""
-    root = run_folder(spark, "curated")
+def curated_build_day_job(
+    spark: SparkSession, data_dir: str, processing_date: str = landed.DEFAULT_DATE, root: str | None = None, database: str = "curated"
+) -> DataFrame:
+    """Build the five curated tables for one processing date; report rows per table written.
+
+    ``root`` is the lasting curated zone: each run replaces its own date there and leaves the others. Without it the
+    tables go to a new folder.
+    """
     return build_day(
-        spark, tables.landing_lines(spark, data_dir), tables.listed_symbols(spark, data_dir), processing_date, root
+        spark, tables.landing_lines(spark, data_dir), tables.listed_symbols(spark, data_dir), processing_date,
+        root or run_folder(spark, "curated"), database=database,
     )
 
 
-def curated_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def curated_backfill_job(spark: SparkSession, data_dir: str, root: str | None = None, database: str = "curated") -> DataFrame:
     """Build every landed date, rebuild the newest and oldest again, then report rows per table and trade date."""
     use_utc(spark)
-    root = run_folder(spark, "curated")
+    root = root or run_folder(spark, "curated")
     lines = tables.landing_lines(spark, data_dir)
     symbols = tables.listed_symbols(spark, data_dir)
     dates = landed_dates(lines)
-    backfill(spark, lines, symbols, root)
+    backfill(spark, lines, symbols, root, database=database)
     # Rebuild the newest and the oldest date again: repetition must change nothing.
-    backfill(spark, lines, symbols, root, dates=dates[-1:] + dates[:1])
+    backfill(spark, lines, symbols, root, database=database, dates=dates[-1:] + dates[:1])
     return table_date_counts(spark, root)
 
 
-def curated_catalog_job(spark: SparkSession, data_dir: str, database: str = "curated") -> DataFrame:
+def curated_catalog_job(spark: SparkSession, data_dir: str, database: str = "curated", root: str | None = None) -> DataFrame:
     """Register the backfilled tables and report rows and partition columns per table by name."""
     use_utc(spark)
-    root = run_folder(spark, "curated")
+    root = root or run_folder(spark, "curated")
     lines = tables.landing_lines(spark, data_dir)
     backfill(spark, lines, tables.listed_symbols(spark, data_dir), root, database=database)
     rows = []
@@ -294,7 +305,7 @@ def drain_streams(spark: SparkSession) -> None:
         query.processAllAvailable()
 
 
-def drain_then_curate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def drain_then_curate_job(spark: SparkSession, data_dir: str, root: str | None = None, database: str = "curated") -> DataFrame:
     """Build each date with a completed feed run once, after the sinks drain; skip stopped or failed runs."""
     use_utc(spark)
     runs = tables.feed_runs(spark, data_dir)
@@ -302,12 +313,12 @@ def drain_then_curate_job(spark: SparkSession, data_dir: str) -> DataFrame:
         str(r[0]) for r in runs.where(F.col("status") == "COMPLETED").select("run_date").distinct().collect()
     )
     drain_streams(spark)
-    root = run_folder(spark, "curated")
+    root = root or run_folder(spark, "curated")
     lines = tables.landing_lines(spark, data_dir)
     symbols = tables.listed_symbols(spark, data_dir)
     built = []
     if completed:
-        per_date = _build(spark, lines, symbols, completed, root, "curated")
+        per_date = _build(spark, lines, symbols, completed, root, database)
         facts = {d: n for d, t, n in per_date if t == "fact_tick_events"}
         built = [(dt.date.fromisoformat(day), True, int(facts.get(dt.date.fromisoformat(day), 0))) for day in completed]
     done = spark.createDataFrame(built, "run_date date, built boolean, fact_rows bigint")

@@ -12,7 +12,7 @@ from ticklake.operators import alerts as alert_ops
 from ticklake.operators import curated, daily, late, prices, progress, quality
 from ticklake.operators.bars import vwap_bars
 from ticklake.operators.enrich import enrich, quote_columns
-from ticklake.operators.sequence import choose_range_rows, previous_value
+from ticklake.operators.sequence import previous_value
 from ticklake.session import run_folder, use_utc
 from ticklake.sources import curated_tables, tables, warehouse
 
@@ -171,11 +171,8 @@ def volume_ema_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volume_ema_ranges_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The volume average computed in independent ranges, each warmed up on the 400 ticks before it."""
-    ticks = _ema_ticks(spark, data_dir)
-    # Ranges sized to spread the largest symbol over every core.
-    size = choose_range_rows(ticks, "symbol", config.EMA_WARMUP_FAST)
-    return alert_ops.volume_averages(ticks, warmup=config.EMA_WARMUP_FAST, verify=False, range_rows=size)
+    """The volume average computed in short parallel ranges, each warmed up on the 400 ticks before it and verified."""
+    return alert_ops.volume_averages(_ema_ticks(spark, data_dir), warmup=config.EMA_WARMUP_FAST, range_rows=config.SHORT_RANGE_ROWS)
 
 
 # The average is a recurrence, so its SQL is a recursive query over each

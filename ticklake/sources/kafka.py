@@ -10,18 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticklake import config
 from ticklake.sources.codec import tick_json
 
 MESSAGE_COLUMNS = ("kafka_partition", "kafka_offset", "msg_key", "msg_value", "broker_time")
 
 
 def read_topic_stream(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
-    """Subscribe to ``topic`` from the earliest offset; offsets live in the query's checkpoint."""
+    """Subscribe to ``topic`` from the earliest offset; offsets live in the query's checkpoint.
+
+    A micro-batch takes a bounded number of messages; ``maxOffsetsPerTrigger`` in the options changes it.
+    """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
+        .option("maxOffsetsPerTrigger", config.MAX_BATCH_MESSAGES)
     )
     for k, v in options.items():
         reader = reader.option(k, v)
