@@ -22,6 +22,9 @@ MESSAGES = [
     (12, '{"symbol": "", "timestamp": "2026-03-02T12:00:17Z", "price": 1, "volume": 300}', "bad_value"),
     (13, '{"symbol": "AAPL", "timestamp": "2026-03-02T12:00:17Z", "price": 1, "volume": "300.5"}', "bad_value"),
     (14, '{"symbol": "AAPL", "timestamp": "2026-03-02 12:00:17", "price": 1, "volume": 300}', "bad_value"),
+    (15, '{"symbol": "AAPL", "timestamp": "2026-03-02T12:00:17Z", "price": 1, "volume": 300} x', "not_json"),
+    (16, '{"symbol": "AAPL", "timestamp": "2026-03-02T12:00:17Z", "price": 1, "volume": 300}] x', "not_json"),
+    (17, '{"symbol": "AAPL", "timestamp": "2026-03-02T12:00:17Z", "price": 1, "price": 2, "volume": 300}', "not_json"),
 ]
 
 
@@ -46,6 +49,30 @@ def test_every_message_is_accepted_or_rejected_once(spark, messages):
     assert rejects == expected
 
 
+def test_messages_and_landed_lines_agree_on_what_an_object_is(spark):
+    from ticklake.functions.jsontext import is_json_object
+
+    objects = ['{"a": 1}', ' {"a": [1, "]"]} ', "{}", '{"a": "}] x"}']
+    others = ['{"a": 1} x', '{"a": 1}}', '{"a": 1}]', '{"a": 1}] x}', '{"a": 1}, {"b": 2}', '{"a": 1}, null', '{"a": 1, "a": 2}', "[1]", "1", "", None]
+    texts = spark.createDataFrame([(t,) for t in objects + others], "msg_value string")
+    assert [r[0] for r in texts.where(is_json_object(F.col("msg_value"))).collect()] == objects
+    decoded = codec.decode_with_reasons(texts)
+    assert [r.raw_value for r in decoded.where("reason = 'missing_field'").collect()] == objects
+
+
+def test_published_ticks_are_keyed_by_symbol(spark, small_dir):
+    from ticklake.plans import feed
+
+    published = feed.publish_ticks_job(spark, small_dir)
+    key, value = published.columns[-2:]
+    ticks = tables.trade_ticks(spark, small_dir)
+    decoded = codec.decode_ticks(published.withColumnRenamed(value, "msg_value"), keep=(key,))
+    assert decoded.where(F.col(key) != F.col("symbol")).count() == 0
+    fields = ["symbol", "price", "volume", "bid", "ask", "source"]
+    assert decoded.select(*fields).exceptAll(ticks.select(*fields)).count() == 0
+    assert decoded.count() == ticks.count()
+
+
 def test_fail_option_raises(spark, messages):
     with pytest.raises(Exception):
         codec.decode_ticks(messages, on_reject="fail").collect()

@@ -1,7 +1,10 @@
 """The curated build: idempotent rebuilds, spill into the next day's folder, missing folders."""
 
 import datetime as dt
+import gzip
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ticklake.plans import curated_build
@@ -91,7 +94,7 @@ def test_stream_landed_files_feed_the_build(spark, small_dir):
     from ticklake.plans import streams
 
     root, landed = streams.run_enrichment_stream(spark, small_dir)
-    lines = landing.read_landed_lines(spark, f"{root}/enriched-ticks")
+    lines = landing.read_landed_lines(spark, root)
     assert lines.count() == landed.count()
     assert set(r.topic for r in lines.select("topic").distinct().collect()) == {"enriched-ticks"}
     out = run_folder(spark, "test-from-stream")
@@ -119,3 +122,76 @@ def test_names_show_no_rows_of_another_zone(spark, small_dir):
     assert spark.catalog.tableExists("test_names.agg_alerts")
     curated_build.build_day(spark, lines.where("topic <> 'alerts'"), symbols, days[0], second, database="test_names")
     assert not spark.catalog.tableExists("test_names.agg_alerts")
+
+
+def _land(spark, root, rows):
+    """Land made-up lines (topic, record_date, line) through the streaming sinks, one for each topic."""
+    from ticklake.streaming import jobs
+    from ticklake.streaming.replay import Replay
+
+    lines = spark.createDataFrame(rows, "topic string, record_date date, line string").withColumn("n", F.lit(1))
+    arrived = Replay(lines, "n", f"{root}/arrived", chunks=1)
+    arrived.feed()
+    topics = sorted({topic for topic, _day, _line in rows})
+    return [jobs.land_lines(arrived.stream(spark), f"{root}/landing", t, f"{root}/cp/{t}") for t in topics]
+
+
+TICK = '{"symbol": "AAPL", "timestamp": "2026-03-02T15:00:00Z", "price": 1.0, "volume": 100}'  # made up for the test
+
+
+def test_reader_opens_asked_folders_and_committed_files_only(spark):
+    from test_plans import plan_of
+    from ticklake.streaming.jobs import drain
+
+    root = run_folder(spark, "test-reader")
+    days = dt.date(2026, 3, 2), dt.date(2026, 3, 3)
+    drain(_land(spark, root, [("enriched-ticks", day, TICK) for day in days]))
+    folder = f"{root}/landing/enriched-ticks/date=2026-03-02"
+    with open(f"{folder}/left-over.txt", "w") as file:  # as of a task that failed before its batch was committed
+        file.write(TICK)
+    lines = landing.read_landed_lines(spark, f"{root}/landing")
+    assert lines.count() == 2
+    one = landing.read_landed_lines(spark, f"{root}/landing", days[:1])
+    assert [(r.record_date, r.line_no, r.line) for r in one.collect()] == [(days[0], 1, TICK)]
+    partitions = plan_of(one).split("PartitionFilters:")[1].split("]")[0]
+    assert "date" in partitions and "2026-03-02" in partitions
+
+
+def test_unreadable_file_of_an_existing_day_fails(spark):
+    root = run_folder(spark, "test-unreadable")
+    folder = f"{root}/alerts/date=2026-03-04"
+    os.makedirs(folder)
+    line = '{"alert_type": "PRICE_SPIKE", "symbol": "A", "threshold": "high"}'  # made up: threshold is no number
+    with gzip.open(f"{folder}/a.json.gz", "wt") as file:
+        file.write(line + "\n")
+    row = landing.read_landed_day(spark, root, "alerts", "2026-03-04").collect()
+    assert [(r.symbol, r.threshold) for r in row] == [("A", None)]
+    with open(f"{folder}/b.json.gz", "wb") as file:
+        file.write(b"deliberately no gzip data")
+    with pytest.raises(Exception, match="(?i)gzip|header|FAILED_READ_FILE"):
+        landing.read_landed_day(spark, root, "alerts", "2026-03-04").collect()
+
+
+def test_build_follows_the_drain_of_a_completed_run(spark, small_dir):
+    from functools import partial
+
+    root = run_folder(spark, "test-after-feed")
+    day, stopped = dt.date(2026, 3, 2), dt.date(2026, 3, 3)
+    sinks = _land(spark, root, [("enriched-ticks", day, TICK), ("enriched-ticks", stopped, TICK)])
+    runs = spark.createDataFrame([(day, "STOPPED"), (day, "COMPLETED"), (stopped, "STOPPED")], "run_date date, status string")
+    read = partial(landing.read_landed_lines, spark, f"{root}/landing")
+    symbols = tables.listed_symbols(spark, small_dir)
+    out = curated_build.build_after_feed(spark, runs, sinks, read, symbols, f"{root}/curated", database="test_feed")
+    assert sorted(tuple(r) for r in out.collect()) == [(day, True, 1), (stopped, False, 0)]
+    assert not any(q.isActive for q in sinks)
+    assert spark.table("test_feed.fact_tick_events").count() == 1
+
+
+def test_sql_over_the_curated_tables(spark, small_dir):
+    rows = curated_build.curated_sql_job(spark, small_dir).collect()
+    summary = spark.table("curated.agg_daily_summary").collect()
+    alerts = spark.table("curated.agg_alerts").select("trade_date", "symbol").collect()
+    assert sum(r.ticks for r in rows) == sum(r.tick_count for r in summary)
+    assert sum(r.symbols for r in rows) == len(summary)
+    held = {(r.trade_date, r.symbol) for r in summary}
+    assert sum(r.alerts or 0 for r in rows) == sum((a.trade_date, a.symbol) in held for a in alerts)

@@ -179,3 +179,19 @@ def test_board_upsert_is_idempotent_and_keeps_unticked_symbols(spark):
         "AAPL": (Decimal("182.1235"), "2026-03-14T00:00:00+00:00"),
         "OLD.OLD": (Decimal("5.5000"), None),
     }
+
+
+def test_vwap_audit_tells_what_differs(spark):
+    from ticklake.plans.landed import vwap_audit
+
+    # Made-up landed lines: windows at second 0 (agrees, in two pieces), 10 (volume differs), 20 (no bar), 30 (no ticks).
+    tick = '{{"symbol": "A", "timestamp": "2026-03-02T15:00:{:02d}Z", "price": {}, "volume": {}}}'
+    bar = ('{{"symbol": "A", "window_start": "2026-03-02T15:00:{:02d}Z", "vwap": {}, "high": {}, "low": {}, '
+           '"total_volume": {}, "tick_count": {}}}')
+    ticks = [tick.format(*t) for t in [(1, 10.0, 100), (9, 13.0, 200), (12, 10.0, 100), (21, 10.0, 100)]]
+    bars = [bar.format(*b) for b in [(0, 10.0, 10.0, 10.0, 100, 1), (0, 13.0, 13.0, 13.0, 200, 1), (10, 10.0, 10.0, 10.0, 300, 1), (30, 5.0, 5.0, 5.0, 100, 1)]]
+    rows = [("enriched-ticks", t) for t in ticks + ticks[:1]] + [("vwap-ticks", b) for b in bars + bars[:1]]
+    found = vwap_audit(spark.createDataFrame(rows, "topic string, line string")).orderBy("window_start").collect()
+    assert [(r.window_start.second, r.status, r.tick_side_count, r.tick_side_volume, r.bar_side_count, r.bar_side_volume) for r in found] == [
+        (10, "differs", 1, 100, 1, 300), (20, "missing_bar", 1, 100, None, None), (30, "missing_ticks", None, None, 1, 100),
+    ]

@@ -44,6 +44,8 @@ CASES = [
     ("missing_day", landed.landing_missing_day_job, landed.LANDING_MISSING_DAY_SQL, []),
     ("date_mismatch", landed.landing_date_mismatch_job, landed.LANDING_DATE_MISMATCH_SQL, []),
     ("vwap_pieces", landed.landed_vwap_pieces_job, landed.LANDED_VWAP_PIECES_SQL, []),
+    ("vwap_audit", landed.vwap_audit_job, landed.VWAP_AUDIT_SQL, []),
+    ("rebuild_manifest", curated_build.rebuild_manifest_job, curated_build.REBUILD_MANIFEST_SQL, []),
     ("build_day", curated_build.curated_build_day_job, curated_build.CURATED_BUILD_DAY_SQL, []),
     ("backfill", curated_build.curated_backfill_job, curated_build.CURATED_BACKFILL_SQL, []),
     ("catalog", curated_build.curated_catalog_job, curated_build.CURATED_CATALOG_SQL, []),

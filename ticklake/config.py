@@ -11,7 +11,6 @@ WATERMARK_DELAY_SECONDS = 5
 # Price spike: alert from a 2% move against the previous tick, HIGH from 4%.
 PRICE_SPIKE_FRACTION = 0.02
 PRICE_SPIKE_HIGH_FRACTION = 0.04
-PRICE_SPIKE_THRESHOLD_PCT = 2.0
 
 # Volume spike: alert when volume is at least 5 times the prior average.
 VOLUME_SPIKE_MULTIPLE = 5.0

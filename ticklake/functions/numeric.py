@@ -28,12 +28,6 @@ def r2(col: Column | str) -> Column:
     return round_half_up(col, 2)
 
 
-def guarded_ratio(num: Column, den: Column, otherwise: Column | float | None = None) -> Column:
-    """``num / den`` when ``den > 0``, else ``otherwise`` (ANSI-safe)."""
-    fallback = otherwise if isinstance(otherwise, Column) else F.lit(otherwise)
-    return F.when(den > 0, num / den).otherwise(fallback)
-
-
 def exact_sum_4dp(col: Column | str) -> Column:
     """Order-independent sum of values with at most 4 decimals.
 

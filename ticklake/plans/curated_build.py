@@ -12,11 +12,14 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from ticklake import config
 from ticklake.operators import curated, daily
@@ -24,6 +27,8 @@ from ticklake.plans import landed
 from ticklake.session import run_folder, use_utc
 from ticklake.sources import landing, tables, warehouse
 from ticklake.sources.curated_tables import TABLES, read_curated
+from ticklake.streaming.jobs import drain, land_lines
+from ticklake.streaming.replay import Replay
 
 TOPIC_TABLE = {
     config.ENRICHED_TOPIC: "fact_tick_events",
@@ -55,6 +60,14 @@ def _trade_date(_topic: str):
     return F.to_date("record_time")
 
 
+Lines = DataFrame | Callable[..., DataFrame]
+
+
+def _lines_of(lines: Lines, days: Iterable[dt.date]) -> DataFrame:
+    """Landed lines of some folder dates. A reader such as ``landing.read_landed_lines`` opens those folders only."""
+    return lines(days) if callable(lines) else lines.where(F.col("record_date").isin(list(days)))
+
+
 def _accepted(parsed: DataFrame) -> DataFrame:
     """Accepted rows of ``landing.parse_records`` output, with their trade date."""
     return parsed.where(F.col("reject_reason").isNull()).drop("reject_reason").withColumn("trade_date", _trade_date(""))
@@ -71,7 +84,7 @@ def _topic_rows(recs: DataFrame, topic: str) -> DataFrame:
 
 def build_day(
     spark: SparkSession,
-    lines: DataFrame,
+    lines: Lines,
     symbols: DataFrame,
     processing_date: str,
     root: str,
@@ -91,7 +104,7 @@ def build_day(
 
 def build_dates(
     spark: SparkSession,
-    lines: DataFrame,
+    lines: Lines,
     symbols: DataFrame,
     processing_dates: list[str],
     root: str,
@@ -111,7 +124,7 @@ def build_dates(
 def _build(spark, lines, symbols, processing_dates, root, database) -> list[tuple]:
     use_utc(spark)
     days = sorted({dt.date.fromisoformat(str(d)) for d in processing_dates})
-    day_lines = lines.where(F.col("record_date").isin(days))
+    day_lines = _lines_of(lines, days)
     root = root.rstrip("/")
 
     counts: list[tuple] = []
@@ -129,14 +142,7 @@ def _build(spark, lines, symbols, processing_dates, root, database) -> list[tupl
     warehouse.write_table(rejects, f"{root}/_rejects", partition_by=("record_date",))
 
     # The folders' manifest: trade dates and symbols per topic, with line counts.
-    manifest = None
-    for topic in config.DERIVED_TOPICS:
-        part = _accepted(parsed[topic]).groupBy("record_date", "trade_date", "symbol").agg(
-            F.count(F.lit(1)).cast("bigint").alias("lines")
-        ).select(F.lit(topic).alias("topic"), "trade_date", "symbol", "lines", "record_date")
-        manifest = part if manifest is None else manifest.unionByName(part)
-    warehouse.write_table(manifest, f"{root}/_manifest", partition_by=("record_date",))
-    all_manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root}/_manifest")
+    all_manifest = store_manifest(spark, parsed, root)
 
     # Small figures: one row per topic, trade date and folder.
     index = (
@@ -156,8 +162,7 @@ def _build(spark, lines, symbols, processing_dates, root, database) -> list[tupl
         recs = _accepted(parsed[topic])
         others = sorted(folders - built)
         if others:
-            other_lines = lines.where(F.col("record_date").isin(others))
-            recs = recs.unionByName(_accepted(landing.parse_records(other_lines, topic)))
+            recs = recs.unionByName(_accepted(landing.parse_records(_lines_of(lines, others), topic)))
         recs = recs.where(F.col("trade_date").isin(dates))
         name = TOPIC_TABLE[topic]
         _schema, parts, cols = TABLES[name]
@@ -182,6 +187,20 @@ def _build(spark, lines, symbols, processing_dates, root, database) -> list[tupl
     return counts
 
 
+def store_manifest(spark: SparkSession, parsed: Mapping[str, DataFrame], root: str) -> DataFrame:
+    """Record which trade dates and symbols the parsed folders hold; returns the entries of all folders built so far.
+
+    Reading a folder again replaces its entries.
+    """
+    parts = [
+        _accepted(records).groupBy("record_date", "trade_date", "symbol").agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
+        .select(F.lit(topic).alias("topic"), "trade_date", "symbol", "lines", "record_date")
+        for topic, records in parsed.items()
+    ]
+    warehouse.write_table(reduce(DataFrame.unionByName, parts), f"{root}/_manifest", partition_by=("record_date",))
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root}/_manifest")
+
+
 def register_all(spark: SparkSession, root: str, *, database: str = "curated") -> list[str]:
     """Register every written curated table under ``database`` and recover its partitions.
 
@@ -197,13 +216,14 @@ def register_all(spark: SparkSession, root: str, *, database: str = "curated") -
     return names
 
 
-def landed_dates(lines: DataFrame) -> list[str]:
+def landed_dates(lines: Lines) -> list[str]:
     """Every folder date of the landing zone (one value per day)."""
+    lines = lines() if callable(lines) else lines
     return sorted(str(r[0]) for r in lines.select("record_date").distinct().collect())
 
 
 def backfill(
-    spark: SparkSession, lines: DataFrame, symbols: DataFrame, root: str, *, database: str = "curated",
+    spark: SparkSession, lines: Lines, symbols: DataFrame, root: str, *, database: str = "curated",
     dates: list[str] | None = None,
 ) -> None:
     """Build every landed date (or the given ones, in the given order); repeating any date changes nothing.
@@ -299,37 +319,61 @@ def curated_sql_job(spark: SparkSession, data_dir: str, query: str = DEFAULT_CUR
     return spark.sql(query)
 
 
-def drain_streams(spark: SparkSession) -> None:
-    """Let every active streaming query write all it has received."""
-    for query in spark.streams.active:
-        query.processAllAvailable()
-
+def build_after_feed(
+    spark: SparkSession, runs: DataFrame, sinks: Sequence[StreamingQuery], lines: Lines, symbols: DataFrame, root: str,
+    *, database: str = "curated",
+) -> DataFrame:
+    """Build each date with a completed feed run once, after its landing sinks have written all they received.
 
-def drain_then_curate_job(spark: SparkSession, data_dir: str, root: str | None = None, database: str = "curated") -> DataFrame:
-    """Build each date with a completed feed run once, after the sinks drain; skip stopped or failed runs."""
-    use_utc(spark)
-    runs = tables.feed_runs(spark, data_dir)
+    ``sinks`` are streaming queries started with ``availableNow``; one that fails stops the build. Dates whose runs
+    were all stopped, failed or unfinished are not built. Returns ``run_date, built, fact_rows`` for every run date.
+    """
     completed = sorted(
         str(r[0]) for r in runs.where(F.col("status") == "COMPLETED").select("run_date").distinct().collect()
     )
-    drain_streams(spark)
-    root = root or run_folder(spark, "curated")
-    lines = tables.landing_lines(spark, data_dir)
-    symbols = tables.listed_symbols(spark, data_dir)
     built = []
     if completed:
+        drain(sinks)
         per_date = _build(spark, lines, symbols, completed, root, database)
         facts = {d: n for d, t, n in per_date if t == "fact_tick_events"}
         built = [(dt.date.fromisoformat(day), True, int(facts.get(dt.date.fromisoformat(day), 0))) for day in completed]
     done = spark.createDataFrame(built, "run_date date, built boolean, fact_rows bigint")
-    all_dates = runs.select("run_date").distinct()
-    return all_dates.join(done, on="run_date", how="left").select(
+    return runs.select("run_date").distinct().join(done, on="run_date", how="left").select(
         "run_date",
         F.coalesce("built", F.lit(False)).alias("built"),
         F.coalesce("fact_rows", F.lit(0)).cast("bigint").alias("fact_rows"),
     )
 
 
+def drain_then_curate_job(spark: SparkSession, data_dir: str, root: str | None = None, database: str = "curated") -> DataFrame:
+    """Build each date with a completed feed run once, after the sinks drain; skip stopped or failed runs.
+
+    The stored lines arrive as a stream, one sink for each topic; the build reads the folders that the sinks landed.
+    """
+    use_utc(spark)
+    base = run_folder(spark, "drain")
+    arrived = Replay(tables.landing_lines(spark, data_dir), "line_no", f"{base}/arrived", chunks=1)
+    while arrived.feed():
+        pass
+    sinks = [
+        land_lines(arrived.stream(spark), f"{base}/landing", topic, f"{base}/checkpoints/{topic}")
+        for topic in config.DERIVED_TOPICS
+    ]
+    return build_after_feed(
+        spark, tables.feed_runs(spark, data_dir), sinks, partial(landing.read_landed_lines, spark, f"{base}/landing"),
+        tables.listed_symbols(spark, data_dir), root or f"{base}/curated", database=database,
+    )
+
+
+def rebuild_manifest_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Which landed folders hold which trade dates and symbols: the input that each curated rebuild must read."""
+    use_utc(spark)
+    lines = tables.landing_lines(spark, data_dir)
+    parsed = {topic: landing.parse_records(lines, topic) for topic in config.DERIVED_TOPICS}
+    stored = store_manifest(spark, parsed, root or run_folder(spark, "manifest"))
+    return stored.select("topic", "record_date", "trade_date", "symbol", "lines")
+
+
 # ---------------------------------------------------------------- SQL of the build's figures
 
 # Accepted landed lines per topic, folder and trade date, with distinct symbols.
@@ -354,6 +398,11 @@ SELECT CASE topic WHEN 'enriched-ticks' THEN 'fact_tick_events' WHEN 'vwap-ticks
 FROM ok
 """
 
+REBUILD_MANIFEST_SQL = f"""
+WITH acc AS ({ACCEPTED_LINES_SQL})
+SELECT topic, record_date, trade_date, symbol, CAST(count(*) AS BIGINT) AS lines FROM acc GROUP BY ALL
+"""
+
 CURATED_BUILD_DAY_SQL = f"""
 WITH acc AS ({ACCEPTED_LINES_SQL}), day AS (SELECT * FROM acc WHERE record_date = DATE '2026-03-04')
 SELECT 'dim_symbols' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM listed_symbols

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,7 +79,7 @@ def messages_to_curated_job(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_folder(spark, "ticks_to_curated")
     root = f"{base}/landing"
     land_messages(spark, tables.tick_messages(spark, data_dir), root, f"{base}/work")
-    lines = landing.read_landed_lines(spark, root)
+    lines = partial(landing.read_landed_lines, spark, root)
     curated = f"{base}/curated"
     curated_build.backfill(spark, lines, tables.listed_symbols(spark, data_dir), curated)
     summary = curated_build.read_curated(spark, curated, "agg_daily_summary")

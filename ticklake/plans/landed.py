@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake import config
-from ticklake.functions.timefmt import parse_iso_instant, utc_date
+from ticklake.functions.numeric import r4
+from ticklake.functions.timefmt import parse_iso_instant, utc_date, window_start
 from ticklake.operators import curated, daily
-from ticklake.operators.bars import merge_bar_pieces, vwap_bars
+from ticklake.operators.bars import exact_notional, merge_bar_pieces, vwap_bars
 from ticklake.session import run_folder, use_utc
 from ticklake.sources import curated_tables, landing, tables, warehouse
 
@@ -41,9 +44,14 @@ def landing_day_scan_job(
 def landing_missing_day_job(
     spark: SparkSession, data_dir: str, topic: str = config.ALERTS_TOPIC, processing_date: str = "2026-03-15"
 ) -> DataFrame:
-    """A landed date that may not exist: an empty typed table when nothing landed."""
-    scanned = landing.day_scan(_lines(spark, data_dir), topic, processing_date)
-    return scanned.select(*landing.RECORD_SCHEMAS[topic].fieldNames())
+    """A landed date that may not exist: an empty typed table when nothing landed.
+
+    The stored lines of that date go back into landing folders first, and the scan opens the date's folder.
+    """
+    root = run_folder(spark, "landing")
+    picked = _on_date(_lines(spark, data_dir), processing_date).where(F.col("topic") == topic)
+    picked.select(F.col("record_date").alias("date"), "line").write.partitionBy("date").text(f"{root}/{topic}")
+    return landing.read_landed_day(spark, root, topic, processing_date)
 
 
 def landing_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +116,89 @@ def merge_pieces(lines: DataFrame) -> DataFrame:
     return merge_bar_pieces(recs.select("symbol", "window_start", "vwap", "high", "low", "total_volume", "tick_count"))
 
 
+#: Largest difference of two volume-weighted prices that still counts as equal: landed ones are rounded.
+VWAP_TOLERANCE = 0.001
+
+
+def vwap_audit(lines: DataFrame) -> DataFrame:
+    """Windows whose landed VWAP bars disagree with the landed ticks, or that only one of the two has.
+
+    Lines with the same text count once, and the pieces of a bar are merged. ``status`` is ``missing_bar``,
+    ``missing_ticks`` or ``differs``; counts and volumes of an absent side are null.
+    """
+    once = lines.select("topic", "line").distinct()
+    ticks = landing.accepted_records(once, config.ENRICHED_TOPIC).select(
+        "symbol", window_start("record_time", config.VWAP_WINDOW_SECONDS).alias("window_start"),
+        F.col("price").alias("vwap"), F.col("price").alias("high"), F.col("price").alias("low"),
+        F.col("volume").alias("volume"), F.lit(1).alias("count"),
+    )
+    bars = landing.parse_records(once, config.VWAP_TOPIC).select(
+        "symbol", parse_iso_instant("window_start").alias("window_start"), "vwap", "high", "low",
+        F.col("total_volume").alias("volume"), F.col("tick_count").alias("count"),
+    ).where(F.col("symbol").isNotNull() & F.col("window_start").isNotNull())
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        volume = F.sum("volume")
+        mean = F.sum(exact_notional(F.col("vwap"), F.col("volume"))).cast("double") / volume
+        return rows.groupBy("symbol", "window_start").agg(F.struct(
+            F.sum("count").alias("count"), volume.alias("volume"), r4(F.max("high")).alias("high"), r4(F.min("low")).alias("low"),
+            F.when(volume > 0, mean).otherwise(0.0).alias("vwap"),
+        ).alias(name))
+
+    both = side(ticks, "t").join(side(bars, "b"), ["symbol", "window_start"], "full")
+    same = [F.col(f"t.{c}").eqNullSafe(F.col(f"b.{c}")) for c in ("count", "volume", "high", "low")]
+    near = F.abs(F.col("t.vwap") - F.col("b.vwap")) <= VWAP_TOLERANCE
+    status = (
+        F.when(F.col("b").isNull(), "missing_bar").when(F.col("t").isNull(), "missing_ticks")
+        .when(~(reduce(Column.__and__, same) & near), "differs")
+    )
+    return both.withColumn("status", status).where("status IS NOT NULL").select(
+        "symbol", "window_start", "status", F.col("t.count").alias("tick_side_count"), F.col("t.volume").alias("tick_side_volume"),
+        F.col("b.count").alias("bar_side_count"), F.col("b.volume").alias("bar_side_volume"),
+    )
+
+
+def vwap_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every landed VWAP bar against the landed ticks it came from."""
+    return vwap_audit(_lines(spark, data_dir))
+
+
+VWAP_AUDIT_SQL = r"""
+WITH once AS (
+  SELECT DISTINCT topic, line FROM landing_lines
+  WHERE CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END
+), timed AS (
+  SELECT topic, line, line ->> '$.symbol' AS symbol,
+         CASE topic WHEN 'vwap-ticks' THEN line ->> '$.window_start' ELSE line ->> '$.timestamp' END AS stamp
+  FROM once
+), ok AS (
+  SELECT topic, line, symbol, to_timestamp(floor(epoch(try_cast(stamp AS TIMESTAMPTZ)) / 10) * 10) AS window_start FROM timed
+  WHERE symbol IS NOT NULL AND try_cast(stamp AS TIMESTAMPTZ) IS NOT NULL
+    AND regexp_matches(stamp, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$')
+), ticks AS (
+  SELECT symbol, window_start, count(*) AS n, sum(v) AS v, floor(max(p) * 10000 + 0.5) AS hi, floor(min(p) * 10000 + 0.5) AS lo,
+         CASE WHEN sum(v) > 0 THEN sum(p * v) / sum(v) ELSE 0 END AS vwap
+  FROM (SELECT *, CAST(line ->> '$.price' AS DOUBLE) AS p, CAST(line ->> '$.volume' AS BIGINT) AS v FROM ok WHERE topic = 'enriched-ticks')
+  WHERE p IS NOT NULL AND v IS NOT NULL GROUP BY ALL
+), bars AS (
+  SELECT symbol, window_start, sum(n) AS n, sum(v) AS v, floor(max(h) * 10000 + 0.5) AS hi, floor(min(l) * 10000 + 0.5) AS lo,
+         CASE WHEN sum(v) > 0 THEN sum(p * v) / sum(v) ELSE 0 END AS vwap
+  FROM (SELECT *, CAST(line ->> '$.vwap' AS DOUBLE) AS p, CAST(line ->> '$.total_volume' AS BIGINT) AS v,
+               CAST(line ->> '$.tick_count' AS BIGINT) AS n, CAST(line ->> '$.high' AS DOUBLE) AS h, CAST(line ->> '$.low' AS DOUBLE) AS l
+        FROM ok WHERE topic = 'vwap-ticks')
+  GROUP BY ALL
+)
+SELECT * FROM (
+  SELECT symbol, window_start,
+         CASE WHEN b.n IS NULL THEN 'missing_bar' WHEN t.n IS NULL THEN 'missing_ticks'
+              WHEN t.n <> b.n OR t.v <> b.v OR t.hi <> b.hi OR t.lo <> b.lo OR abs(t.vwap - b.vwap) > 0.001 THEN 'differs' END AS status,
+         CAST(t.n AS BIGINT) AS tick_side_count, CAST(t.v AS BIGINT) AS tick_side_volume,
+         CAST(b.n AS BIGINT) AS bar_side_count, CAST(b.v AS BIGINT) AS bar_side_volume
+  FROM ticks t FULL JOIN bars b USING (symbol, window_start)
+) WHERE status IS NOT NULL
+"""
+
+
 # ---------------------------------------------------------------- per-date curated tables
 
 

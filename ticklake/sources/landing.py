@@ -8,12 +8,16 @@ fields are discarded and times stay text until a job parses them.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable, Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticklake import config
+from ticklake.functions.jsontext import is_json_object
 from ticklake.functions.timefmt import parse_iso_instant, utc_date
 
 S, D, L = T.StringType(), T.DoubleType(), T.LongType()
@@ -55,11 +59,6 @@ LINE_COLUMNS = ("file_path", "line_no", "topic", "record_date", "line")
 ORDER_FIELDS = (("kafka_partition", T.IntegerType()), ("kafka_offset", L))
 
 
-def is_json_object(line: Column) -> Column:
-    """True when the text is a well-formed JSON object."""
-    return F.coalesce(F.json_object_keys(line).isNotNull(), F.lit(False))
-
-
 def parse_records(lines: DataFrame, topic: str) -> DataFrame:
     """Lines of one topic that are JSON objects, with the record's declared fields.
 
@@ -108,59 +107,60 @@ def day_scan(lines: DataFrame, topic: str, day: str) -> DataFrame:
     """One date of one topic: every JSON-object line with its declared fields, as landed."""
     schema = RECORD_SCHEMAS[topic]
     picked = lines.where((F.col("topic") == topic) & (F.col("record_date") == F.lit(day).cast("date")))
-    objs = picked.where(is_json_object(F.col("line")))
-    return objs.select("file_path", "line_no", F.from_json("line", schema).alias("_r")).select(
-        "file_path", "line_no", "_r.*"
-    )
+    return _records(picked, schema, "file_path", "line_no")
+
 
+def _records(lines: DataFrame, schema: T.StructType, *keep: str) -> DataFrame:
+    """Every line that is a JSON object with its declared fields; a field of another type is null."""
+    objs = lines.where(is_json_object(F.col("line")))
+    return objs.select(*keep, F.from_json("line", schema).alias("_r")).select(*keep, "_r.*")
 
-def read_landed_lines(spark: SparkSession, root: str, topic: str | None = None) -> DataFrame:
-    """Landed files under ``root`` as lines with their folder date and line number.
 
-    Line numbers follow the read order of each file, which is file order for
-    files that are read whole; landed files are small and never split. Files
-    are read directly, so point this at folders written by batch jobs, or at a
-    streaming sink only after its queries have stopped.
+def _folder_text(spark: SparkSession, path: str) -> DataFrame | None:
+    """Lines of a landed folder, or None when it does not exist; any other failure is raised."""
+    try:
+        return spark.read.text(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in (exc.getCondition() or ""):
+            return None
+        raise
+
+
+def read_landed_lines(
+    spark: SparkSession, root: str, days: Iterable[dt.date] | None = None, topics: Sequence[str] = config.DERIVED_TOPICS
+) -> DataFrame:
+    """Landed files below ``root`` as lines with their folder date and line number, of all days or the given ones.
+
+    Only the folders of those days are read. Where a stream landed the files, its commit log tells which count. Line
+    numbers follow the read order of each file.
     """
-    path = f"{root.rstrip('/')}/{topic}" if topic else root
-    raw = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.json")
-        .text(path)
-    )
-    raw = raw.select(
-        F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("file_path"),
-        F.monotonically_increasing_id().alias("_seq"),
-    )
-    folder = F.regexp_extract("file_path", r"/([^/]+)/date=(\d{4}-\d{2}-\d{2})/[^/]+$", 1)
-    day = F.regexp_extract("file_path", r"/date=(\d{4}-\d{2}-\d{2})/[^/]+$", 1)
-    numbered = raw.withColumn("line_no", F.row_number().over(Window.partitionBy("file_path").orderBy("_seq")))
-    return numbered.select(
-        "file_path",
-        F.col("line_no").cast("int").alias("line_no"),
-        folder.alias("topic"),
-        F.to_date(day).alias("record_date"),
-        "line",
-    )
+    out = spark.createDataFrame([], "file_path string, line_no int, topic string, record_date date, line string")
+    for topic in topics:
+        raw = _folder_text(spark, f"{root.rstrip('/')}/{topic}")
+        if raw is None:
+            continue
+        if days is not None:
+            raw = raw.where(F.col("date").isin(list(days)))
+        lines = raw.select(
+            F.col("value").alias("line"), F.to_date("date").alias("record_date"), F.lit(topic).alias("topic"),
+            F.col("_metadata.file_path").alias("file_path"), F.monotonically_increasing_id().alias("_seq"),
+        )
+        number = F.row_number().over(Window.partitionBy("file_path").orderBy("_seq"))
+        out = out.unionByName(lines.withColumn("line_no", number).drop("_seq"))
+    return out
 
 
 def read_landed_day(spark: SparkSession, root: str, topic: str, day: str) -> DataFrame:
-    """One landed folder with the topic's declared schema.
+    """One landed folder with the topic's declared schema, one row for each line that is a JSON object.
 
     A folder that does not exist gives an empty table of that schema; any other
     failure, such as an unreadable file, is raised.
     """
     schema = RECORD_SCHEMAS[topic]
-    path = f"{root.rstrip('/')}/{topic}/date={day}"
-    try:
-        df = spark.read.schema(schema).option("mode", "DROPMALFORMED").json(path)
-        df.schema  # resolves the path now, so a missing folder is seen here
-        return df
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in (exc.getCondition() or "") or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    text = _folder_text(spark, f"{root.rstrip('/')}/{topic}/date={day}")
+    if text is None:
+        return spark.createDataFrame([], schema)
+    return _records(text.select(F.col("value").alias("line")), schema)
 
 
 def record_day(topic: Column) -> Column:

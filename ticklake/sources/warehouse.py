@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,22 +77,16 @@ def _quoted(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
-def publish_version(
-    spark: SparkSession, df: DataFrame, root: str, table: str, *, version: str | None = None
-) -> str:
-    """Replace a small snapshot table in one commit.
+def publish_version(spark: SparkSession, df: DataFrame, root: str, table: str) -> str:
+    """Replace a small snapshot table in one commit; returns the new version's folder.
 
-    The new contents are written to their own folder under ``root``; only then
+    The new contents are written to a new folder under ``root``; only then
     is ``table`` pointed at it, in a single catalog change, so readers see the
-    old snapshot or the new one and never a half-written folder. A fixed
-    ``version`` (e.g. a micro-batch id) makes a retried write land in the same
-    folder. Earlier versions stay in place as history.
+    old snapshot or the new one and never a half-written folder. Earlier
+    versions stay in place until ``remove_version``.
     """
-    import uuid
-
-    name = version if version is not None else uuid.uuid4().hex[:12]
-    path = f"{root.rstrip('/')}/version={name}"
-    df.write.mode("overwrite").parquet(path)
+    path = f"{root.rstrip('/')}/version={uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
     quoted = _quoted(table)
     if "." in table:
         ensure_database(spark, table.split(".")[0])
@@ -101,3 +96,21 @@ def publish_version(
     else:
         spark.sql(f"CREATE TABLE {quoted} USING parquet LOCATION '{path}'")
     return path
+
+
+def remove_version(spark: SparkSession, path: str) -> None:
+    """Delete a version folder that ``publish_version`` returned earlier in this run."""
+    folder, files = _folder(spark, path)
+    files.delete(folder, True)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, so that a stream can watch it before the first file arrives."""
+    folder, files = _folder(spark, path)
+    files.mkdirs(folder)
+
+
+def _folder(spark: SparkSession, path: str):
+    """Spark's own path and file system objects for a folder."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
