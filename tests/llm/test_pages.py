@@ -51,10 +51,8 @@ def test_a_missing_segment_is_an_error(spark, tmp_path):
     records = warc.stored(spark.read.format("binaryFile").load(f"{tmp_path}/w").where("path like '%.gz'").select("content").mapInArrow(warc._records, warc.RECORD), "r")
     lines = [r for r in records.collect() if r.segment != 2]
     assert len(lines) == records.count() - 1
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(warc, "stored", lambda df, name: records.where("segment <> 2"))
-        with pytest.raises(Exception, match="incomplete record"):
-            warc.read_archive(spark, f"{tmp_path}/w").collect()
+    with pytest.raises(Exception, match="incomplete record"):
+        warc.reassembled(records.where("segment <> 2")).collect()
 
 
 RULES = {"net/": "block", "example.net/en/": "allow", "org/fr/": "allow"}

@@ -122,7 +122,14 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     A record whose segments are missing or don't add up to its total length fails the read.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
-    records = files.mapInArrow(_records, RECORD)  # read twice below, which costs less than another copy of the pages on disk
+    return reassembled(files.mapInArrow(_records, RECORD))
+
+
+def reassembled(records: DataFrame) -> DataFrame:
+    """Whole records with their payload from single records and segments.
+
+    The input is read twice, which costs less than another copy of the pages on disk.
+    """
     keep = ["record_id", "type", "uri", "digest", "refers_to"]
     single = records.where("segment IS NULL").select(*keep, "block")
     parts = records.where("segment IS NOT NULL").withColumn("origin", F.coalesce("origin", "record_id"))
