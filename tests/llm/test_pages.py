@@ -24,6 +24,18 @@ def test_pages_without_an_article_element():
     assert main_text.extract("plain &amp text") == "plain & text"
 
 
+@pytest.mark.parametrize("around", ["article", "div"])
+def test_a_long_menu_inside_an_article_does_not_end_it(around):
+    contents = "<nav><ul>" + "".join(f"<li>Part {i}</li>" for i in range(12)) + "</ul></nav>"
+    page = f"<{around}><p>A short intro.</p>{contents}<p>The rest, which is longer than the intro.</p></{around}>"
+    assert main_text.extract(page) == "A short intro.\nThe rest, which is longer than the intro."
+
+
+def test_a_long_menu_between_articles_parts_them():
+    menu = "<nav>" + "<p>More</p>" * 12 + "</nav>"
+    assert main_text.extract(f"<article>Teaser</article>{menu}<article>The longer story</article>") == "The longer story"
+
+
 def test_extract_keeps_rows(spark):
     rows = [(1, PAGE, "old"), (1, PAGE, "old"), (2, None, None), (3, "", None)]
     out = main_text.extract_pages(spark.createDataFrame(rows, "page_id long, html string, text string")).collect()

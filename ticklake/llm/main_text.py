@@ -1,8 +1,10 @@
 """Main text of web pages by line-block distribution.
 
-Markup is stripped into lines, one for each block element. Lines of menus, notices, adverts, forms and the like weigh
-nothing; the others weigh their length. The sum of weights over a sliding window of lines surges where an article
-begins and dives where it ends. The text between the surge and the dive with the most text is the article.
+Markup is stripped into lines, one for each block element. Lines outside the article elements of a page weigh nothing;
+the others weigh their length. The sum of weights over a sliding window of lines surges where an article begins and
+dives where it ends. The text between the surge and the dive with the most text is the article. Menus, notices, adverts,
+forms and the like are left out. Inside an article, or in a page without article elements, they are no lines at all, so
+however long they are, the text around them stays together.
 """
 
 from __future__ import annotations
@@ -89,7 +91,8 @@ def extract(html: str) -> str:
     page.close()
     page.end_line()
     marked = any(kept and inside for _, kept, inside in page.lines)
-    weights = [len(text) * (kept and (inside or not marked)) for text, kept, inside in page.lines]
+    lines = [(text, inside or not marked) for text, kept, inside in page.lines if kept or marked and not inside]
+    weights = [len(text) * within for text, within in lines]
     sums = [0, *accumulate(weights)]
     best, start = (0, 0, 0), None
     for k in range(len(weights) + 1):
@@ -100,7 +103,7 @@ def extract(html: str) -> str:
             best = max(best, (sums[k] - sums[start], -start, -k))
             start = None
     _, start, end = best
-    return "\n".join(line[0] for line, weight in zip(page.lines[-start:-end], weights[-start:-end]) if weight)
+    return "\n".join(line[0] for line, weight in zip(lines[-start:-end], weights[-start:-end]) if weight)
 
 
 def extract_pages(pages: DataFrame, html: str = "html") -> DataFrame:
