@@ -31,6 +31,21 @@ def test_a_long_menu_inside_an_article_does_not_end_it(around):
     assert main_text.extract(page) == "A short intro.\nThe rest, which is longer than the intro."
 
 
+@pytest.mark.parametrize("wrapper", ['div class="content-sidebar-wrap"', 'div id="page" class="has-sidebar"', "form"])
+@pytest.mark.parametrize("article", ["main", "article", 'article class="post share"'])
+def test_an_element_around_the_article_is_not_left_out(wrapper, article):
+    comments = '<div class="comments"><article>I disagree</article></div>'
+    story = f"<{article}><header>The title</header><p>The story of the page.</p></{article.split()[0]}>"
+    page = f"<{wrapper}><p>Slogan</p>{story}{comments}</{wrapper.split()[0]}><div class=sidebar>Links</div>"
+    assert main_text.extract(page) == "The title\nThe story of the page."
+
+
+def test_marked_articles_stay_out_beside_the_main_one():
+    page = '<div class="related"><article>Another story, longer than this one</article></div><article>This story</article>'
+    assert main_text.extract(page) == "This story"
+    assert main_text.extract("<template><main>Never shown</main></template><p>Text</p>") == "Text"
+
+
 def test_a_long_menu_between_articles_parts_them():
     menu = "<nav>" + "<p>More</p>" * 12 + "</nav>"
     assert main_text.extract(f"<article>Teaser</article>{menu}<article>The longer story</article>") == "The longer story"

@@ -3,7 +3,7 @@
 Markup is stripped into lines, one for each block element. Lines outside the article elements of a page weigh nothing;
 the others weigh their length. The sum of weights over a sliding window of lines surges where an article begins and
 dives where it ends. The text between the surge and the dive with the most text is the article. Menus, notices, adverts,
-forms and the like are left out. Inside an article, or in a page without article elements, they are no lines at all, so
+forms and the like are left out, unless the page's article lies in them. Inside an article, or in a page without article elements, they are no lines at all, so
 however long they are, the text around them stays together.
 """
 
@@ -33,21 +33,30 @@ MARKS = frozenset(
     "sponsored subscribe toolbar widget".split()
 )
 
+#: Mark of all elements whose text no reader sees.
+NEVER_SHOWN = -1
+
 
 class _Lines(HTMLParser):
-    """Collects (text, kept, inside an article element) for each block of a page."""
+    """Collects (text, mark, article) for each block of a page.
+
+    Elements that look like no part of an article have a mark, a number. A block has the mark and the article element
+    next around it; 0 is none.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, bool, bool]] = []
+        self.lines: list[tuple[str, int, int]] = []
         self.parts: list[str] = []
-        self.open: list[tuple[str, bool, bool]] = []  # tag, leaves text out, is an article
+        self.open: list[tuple[str, int, int]] = []  # tag, mark and article around it
         self.count: Counter[str] = Counter()
-        self.out = self.inside = 0
+        self.mark = self.article = 0
+        self.marks = [0]  # for each mark the next one around it
+        self.articles = [("", 0, 0)]  # tag, mark, next article around it
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            self.lines.append((text, not self.out, self.inside > 0))
+            self.lines.append((text, self.mark, self.article))
         self.parts = []
 
     def handle_starttag(self, tag, attrs):
@@ -58,31 +67,53 @@ class _Lines(HTMLParser):
         if tag in VOID:
             return
         names = re.findall(r"[a-z]+", " ".join(v or "" for k, v in attrs if k in ("class", "id")).lower()) if attrs else ()
-        out = tag in HIDDEN or tag in AROUND or tag == "header" and not self.inside or tag not in ("html", "body") and not MARKS.isdisjoint(names)
-        article = tag in ("article", "main") and not out
-        if out and tag in INLINE:
+        marked = tag in HIDDEN or tag in AROUND or tag == "header" and not self.article or tag not in ("html", "body") and not MARKS.isdisjoint(names)
+        if marked and tag in INLINE:
             self.end_line()
-        self.open.append((tag, out, article))
+        self.open.append((tag, self.mark, self.article))
         self.count[tag] += 1
-        self.out += out
-        self.inside += article
+        if tag in HIDDEN:
+            self.mark = NEVER_SHOWN
+        elif marked and self.mark != NEVER_SHOWN:
+            self.marks.append(self.mark)
+            self.mark = len(self.marks) - 1
+        if tag in ("article", "main") and self.mark != NEVER_SHOWN:
+            self.articles.append((tag, self.mark, self.article))
+            self.article = len(self.articles) - 1
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
             self.end_line()
         while self.count[tag]:
-            last, out, article = self.open.pop()
-            if out:
+            last, mark, article = self.open.pop()
+            if mark != self.mark:
                 self.end_line()
             self.count[last] -= 1
-            self.out -= out
-            self.inside -= article
+            self.mark, self.article = mark, article
             if last == tag:
                 break
 
     def handle_data(self, data):
         self.parts.append(data)
 
+    def around_article(self) -> set[int]:
+        """0 and the marks around the page's article: its main element, or else an unmarked or the longest article."""
+        sizes = [0] * len(self.articles)
+        for text, mark, article in self.lines:
+            if mark == self.articles[article][1]:
+                sizes[article] += len(text)
+        for k in range(len(sizes) - 1, 0, -1):
+            _, mark, outer = self.articles[k]
+            if mark == self.articles[outer][1]:
+                sizes[outer] += sizes[k]
+        rank = lambda k: (self.articles[k][0] == "main", not self.articles[k][1], sizes[k])
+        mark = self.articles[max((k for k in range(1, len(sizes)) if sizes[k]), key=rank, default=0)][1]
+        around = {0}
+        while mark:
+            around.add(mark)
+            mark = self.marks[mark]
+        return around
+
 
 def extract(html: str) -> str:
     """The article of one page, its blocks joined by newlines; empty if there is none."""
@@ -90,9 +121,14 @@ def extract(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_line()
-    marked = any(kept and inside for _, kept, inside in page.lines)
-    lines = [(text, inside or not marked) for text, kept, inside in page.lines if kept or marked and not inside]
-    weights = [len(text) * within for text, within in lines]
+    around = page.around_article()
+    within = [False]
+    for _, mark, outer in page.articles[1:]:
+        within.append(within[outer] or mark in around)
+    found = [(text, mark in around, within[article]) for text, mark, article in page.lines]
+    has_article = any(kept and inside for _, kept, inside in found)
+    lines = [(text, kept and (inside or not has_article)) for text, kept, inside in found if kept or has_article and not inside]
+    weights = [len(text) * counts for text, counts in lines]
     sums = [0, *accumulate(weights)]
     best, start = (0, 0, 0), None
     for k in range(len(weights) + 1):
