@@ -46,6 +46,12 @@ def test_short_repeated_and_blank_texts_fail_and_prose_is_kept(spark):
     assert kept == {1: (False, True), 2: (True, False), 3: (True, False), 4: (True, False), 5: (True, False), 6: (False, False)}
 
 
+def test_stop_words_count_in_any_case(spark):
+    text = " ".join(["De Los DEL Für", *(f"palabra{i}" for i in range(46))])
+    out = quality_rules.judge(spark.createDataFrame([(text,)], "text string")).first()
+    assert (out.n_words, out.stop_word_ratio, out.kept) == (50, 0.08, True)
+
+
 def test_clashing_columns_empty_tables_and_repeated_rows(spark):
     rows = [("a b", "x", 1.5)] * 3
     docs = spark.createDataFrame(rows, "text string, n_words string, mean_word_chars double")

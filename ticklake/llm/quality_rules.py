@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ticklake.llm.words import computed_once, let, words_of
 
-#: Frequent lower-case function words of English, French, German and Spanish.
+#: Frequent function words of English, French, German and Spanish, in lower case; words of a text count in any case.
 STOP_WORDS = (
     "the of and to a in is that it for was on with as by be this are at from "
     "de la le et les des en un du une que pour est dans qui par sur pas au avec "
@@ -85,7 +85,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_lines": F.size("_lines").cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "n_repeat_words": computed_once(_repeat_words(words).cast("long")),
-        "_stop": F.size(F.filter(words, lambda w: w.isin(STOP_WORDS))),
+        "_stop": F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))),
     })
     per_word = lambda n: F.coalesce(F.try_divide(F.col(n), F.col("n_words")), F.lit(0.0))
     return counted.withColumns({
