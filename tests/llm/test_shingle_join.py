@@ -57,6 +57,16 @@ def test_blocks_larger_than_a_tile_lose_no_link(spark, monkeypatch):
     assert out == {i: c for i, (_, c) in components_of(rows).items()}
 
 
+def test_a_set_that_only_a_later_pass_pairs_is_verified(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "TILE_ROWS", 2)
+    rows = []
+    for k in range(100):  # two longer versions of a text, each near to it but not to the other
+        words = lambda part, n: " ".join(f"{part}{k}x{i}" for i in range(n))
+        rows += [(3 * k, words("a", 104)), (3 * k + 1, words("a", 104) + " " + words("b", 32)), (3 * k + 2, words("a", 104) + " " + words("c", 32))]
+    out = {r.doc_id: r.component_id for r in shingle_join.similar_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out == {i: i - i % 3 for i, _ in rows}
+
+
 def test_one_of_each_with_odd_rows(spark):
     rows = [(5, "one two three four five six", "x"), (3, "one two three four five six", None), (None, "lonely text", "y"), (9, None, "z"), (9, None, "z")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id string")

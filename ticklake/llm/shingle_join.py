@@ -174,12 +174,15 @@ def similar_components(docs: DataFrame, percent: int = 75, width: int = 5, id_co
         if checked is not None:
             pairs = pairs.join(checked, ["a", "b"], "left_anti")
         pairs = stored(pairs, "pairs")
-        if full is None:
-            ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        if full is not None:
+            ends = ends.join(full.select("node"), "node", "left_anti")
+        if full is None or not ends.isEmpty():
             wanted = points.join(ends, "node", "left_semi").groupBy("node").agg(F.min("key").alias("one"))
             same = F.col("key.id").eqNullSafe(F.col("one.id")) & (F.col("key.mark") == F.col("one.mark"))
             found = texts.join(wanted, same).dropDuplicates(["node"])
-            full = stored(found.select("node", shingles(F.col("text"), width).alias("shingles")), "sets")
+            found = stored(found.select("node", shingles(F.col("text"), width).alias("shingles")), "sets")
+            full = found if full is None else full.union(found)
         shared = F.size(F.array_intersect("x.shingles", "y.shingles"))
         verified = (
             pairs.join(full.alias("x"), F.col("a") == F.col("x.node")).join(full.alias("y"), F.col("b") == F.col("y.node"))
