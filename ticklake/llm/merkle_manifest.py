@@ -119,7 +119,7 @@ def manifest(rows: DataFrame, columns: Sequence[str], group: str, order: str, ke
     """
     leaf = leaf_digest(*map(F.col, columns))
     leaves = rows.select(F.struct(group).alias("tree"), F.col(order).alias("by"), leaf.alias("digest"), F.struct(*keep, leaf.alias("leaf")).alias("item"))
-    levels = rounds(ranked(leaves, "by"))
+    levels = rounds(ranked(stored(leaves, "digests"), "by"))  # else the sampling of ranges would read all texts once more
     subroots = levels[-1].select("tree", F.col("digest").alias("subroot"))
     groups = subroots.select(F.lit(0).alias("tree"), F.col("tree").alias("by"), F.col("subroot").alias("digest"), F.col("tree").alias("item"))
     crown = rounds(ranked(groups, "by"))
