@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.llm import main_text, mixing, packing, personal_data, quality_rules, shingle_join, url_rules, warc
+from ticklake.llm import main_text, mixing, packing, personal_data, quality_rules, shingle_join, toxicity, url_rules, warc
 from ticklake.session import run_folder
 from ticklake.sources.tables import read_table
 
@@ -69,3 +69,12 @@ def page_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each web page's URL is blocked, by the listed rules or by those mined from them."""
     return url_rules.judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from four fifths of the labels; the rest are held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = toxicity.score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
