@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.functions.numeric import exact_mean_4dp, r4
+from ticklake.functions.numeric import exact_mean_4dp, exact_sum_4dp, r4
 
 SUMMARY_COLUMNS = (
     "trade_date", "symbol", "open_price", "high_price", "low_price", "close_price",
@@ -43,6 +43,11 @@ def daily_summary(
         exact_mean_4dp(spread_bps).alias("avg_spread_bps"),
         F.count(F.lit(1)).cast("bigint").alias("tick_count"),
     )
+    return _with_returns(agg, processed_at)
+
+
+def _with_returns(agg: DataFrame, processed_at: Column | None) -> DataFrame:
+    """The summary's columns from aggregated prices, with range and return."""
     open_ = F.col("open_price")
     price_range = r4(F.col("high_price") - F.col("low_price"))
     out = agg.withColumns(
@@ -60,6 +65,35 @@ def daily_summary(
     return out.select(*cols)
 
 
+def summary_parts(
+    facts: DataFrame, *, time_col: str = "event_timestamp", tie_cols: tuple[str, ...] = ("tick_id",), price: str = "price_usd",
+    spread_bps: str = "spread_bps",
+) -> DataFrame:
+    """One mergeable row for each ``trade_date`` and ``symbol``: what a summary needs to know of these ticks.
+
+    Parts of separate loads add up in ``summary_of_parts``, so a late load never reads earlier ticks again.
+    """
+    tick = F.struct(time_col, *tie_cols, F.col(price).alias("price"))
+    return facts.groupBy("trade_date", "symbol").agg(
+        F.min(tick).alias("first_tick"), F.max(tick).alias("last_tick"),
+        F.max(price).alias("high_price"), F.min(price).alias("low_price"), F.sum("volume").alias("total_volume"),
+        exact_sum_4dp(price).alias("price_sum"), F.count(price).alias("price_count"),
+        exact_sum_4dp(spread_bps).alias("spread_sum"), F.count(spread_bps).alias("spread_count"), F.count("*").alias("tick_count"),
+    )
+
+
+def summary_of_parts(parts: DataFrame, processed_at: Column | None = None) -> DataFrame:
+    """The daily summary of all ticks that the parts cover; equals ``daily_summary`` over them."""
+    mean = lambda name: F.sum(f"{name}_sum").cast("double") / F.sum(f"{name}_count")
+    agg = parts.groupBy("trade_date", "symbol").agg(
+        F.min("first_tick")["price"].alias("open_price"), F.max("high_price").alias("high_price"),
+        F.min("low_price").alias("low_price"), F.max("last_tick")["price"].alias("close_price"),
+        F.sum("total_volume").cast("bigint").alias("total_volume"), mean("price").alias("avg_price"),
+        mean("spread").alias("avg_spread_bps"), F.sum("tick_count").cast("bigint").alias("tick_count"),
+    )
+    return _with_returns(agg, processed_at)
+
+
 def sector_rollup(summary: DataFrame, symbols: DataFrame) -> DataFrame:
     """Daily summary rolled up to sector and day.
 

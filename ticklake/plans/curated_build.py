@@ -48,13 +48,6 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
-
-
 def _trade_date(_topic: str):
     """Trade date of an accepted record: the UTC date of its ``timestamp`` (emission time for VWAP records)."""
     return F.to_date("record_time")
@@ -209,7 +202,7 @@ def register_all(spark: SparkSession, root: str, *, database: str = "curated") -
     names = []
     for name, (schema, parts, _cols) in TABLES.items():
         path = f"{root.rstrip('/')}/{name}"
-        if _path_exists(spark, path):
+        if warehouse.folder_exists(spark, path):
             names.append(warehouse.register_table(spark, name, path, schema, parts, database=database))
         else:
             spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
@@ -242,7 +235,7 @@ def table_date_counts(spark: SparkSession, root: str) -> DataFrame:
     out = None
     for name, (_schema, parts, _cols) in TABLES.items():
         path = f"{root.rstrip('/')}/{name}"
-        if not _path_exists(spark, path):
+        if not warehouse.folder_exists(spark, path):
             continue
         df = read_curated(spark, root, name)
         if parts:

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from ticklake import config
 from ticklake.functions.jsontext import is_json_object
 from ticklake.functions.timefmt import parse_iso_instant, utc_date
+from ticklake.sources import warehouse
 
 S, D, L = T.StringType(), T.DoubleType(), T.LongType()
 
@@ -141,12 +142,33 @@ def read_landed_lines(
             continue
         if days is not None:
             raw = raw.where(F.col("date").isin(list(days)))
-        lines = raw.select(
-            F.col("value").alias("line"), F.to_date("date").alias("record_date"), F.lit(topic).alias("topic"),
-            F.col("_metadata.file_path").alias("file_path"), F.monotonically_increasing_id().alias("_seq"),
-        )
-        number = F.row_number().over(Window.partitionBy("file_path").orderBy("_seq"))
-        out = out.unionByName(lines.withColumn("line_no", number).drop("_seq"))
+        out = out.unionByName(_numbered_lines(raw, topic))
+    return out
+
+
+def _numbered_lines(raw: DataFrame, topic: str) -> DataFrame:
+    lines = raw.select(
+        F.col("value").alias("line"), F.to_date("date").alias("record_date"), F.lit(topic).alias("topic"),
+        F.col("_metadata.file_path").alias("file_path"), F.monotonically_increasing_id().alias("_seq"),
+    )
+    number = F.row_number().over(Window.partitionBy("file_path").orderBy("_seq"))
+    return lines.withColumn("line_no", number).drop("_seq")
+
+
+def read_unread_lines(spark: SparkSession, root: str, seen: DataFrame, topics: Sequence[str] = config.DERIVED_TOPICS) -> DataFrame:
+    """Lines of the landed files that ``seen (file_path)`` doesn't list; no other file is opened.
+
+    Folders are listed by Spark's executors; only the paths of new files come to the driver, which plans their scan.
+    """
+    out = spark.createDataFrame([], "file_path string, line_no int, topic string, record_date date, line string")
+    for topic in topics:
+        folder = f"{root.rstrip('/')}/{topic}"
+        if not warehouse.folder_exists(spark, folder):
+            continue
+        files = spark.read.format("binaryFile").load(folder).select(F.col("_metadata.file_path").alias("file_path"))
+        new = [r["file_path"] for r in files.join(seen, "file_path", "left_anti").collect()]
+        if new:
+            out = out.unionByName(_numbered_lines(spark.read.option("basePath", folder).text(new), topic))
     return out
 
 

@@ -110,6 +110,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     files.mkdirs(folder)
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder of that path is there."""
+    folder, files = _folder(spark, path)
+    return bool(files.exists(folder))
+
+
 def _folder(spark: SparkSession, path: str):
     """Spark's own path and file system objects for a folder."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
