@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ticklake.functions.timefmt import parse_iso_instant
 from ticklake.sources import codec, tables
 
 # Made-up raw messages covering each accepted form and each reject reason.
@@ -118,3 +119,10 @@ def test_derived_records_decode_back_and_count(spark, small_dir):
         has_price = '"pct_change"' in r.value
         has_volume = '"volume_ratio"' in r.value
         assert has_price != has_volume
+
+
+def test_offsets_with_and_without_minutes_and_colon(spark):
+    zones = {"Z": 15, "+00": 15, "+0000": 15, "-05": 20, "-0500": 20, "+02:00": 13, "": None, "+1": None, "+00:0": None, "+24": None}
+    rows = spark.createDataFrame([(f"2026-03-04T15:00:00.5{z}", h) for z, h in zones.items()], "text string, hour int")
+    parsed = rows.select("text", "hour", F.hour(parse_iso_instant("text")).alias("found")).collect()
+    assert [r.found for r in parsed] == [r.hour for r in parsed]

@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO-8601 instant with a Z or numeric offset; the fraction is optional.
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+# ISO-8601 instant with a Z or numeric offset; the fraction and the offset's minutes and colon are optional.
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)$"
 
 # Output format of instants in JSON records: microseconds and a +00:00 offset.
 ISO_UTC_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
