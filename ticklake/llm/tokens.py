@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import cache
 
 import numpy as np
+import regex
 from tokenizers import Tokenizer
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -14,7 +16,24 @@ VOCABULARY = "byte_bpe_50k.json"
 #: Unicode white space. The tokenizer never joins a word with the white space behind it, so texts fall apart there.
 SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+#: Words whose ids are remembered, and the longest of them.
 REMEMBERED = 400_000
+LONGEST_REMEMBERED = 64
+
+#: The parts of a text that byte-level vocabularies merge bytes in: contractions, letters, digits, others, white space.
+PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: Latin text, on whose letters and digits all Unicode versions agree.
+LATIN = re.compile("[\t-\u024f]*")
+
+
+def byte_marks() -> dict[int, str]:
+    """The character that stands for each byte: its own if it can be printed, else the next one from U+0100 on."""
+    printed = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    free = iter(range(0x100, 0x200))
+    return {byte: chr(byte if byte in printed else next(free)) for byte in range(0x100)}
+
+
+MARKS = byte_marks()
 
 
 class Encoder(dict):
@@ -22,14 +41,22 @@ class Encoder(dict):
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.marks = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[piece] = ids = self.whole(piece)
+        ids = self.merged(piece) if LATIN.fullmatch(piece) else self.whole(piece)
+        if len(piece) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[piece] = ids
         return ids
 
+    def merged(self, piece: str) -> bytes:
+        """The ids of a Latin word: its bytes merged without the tokenizer's outer steps, which take most of its time."""
+        parts = [part.encode().decode("latin-1").translate(MARKS) for part in PARTS.findall(piece)]
+        return array("I", [token.id for part in parts for token in self.model.tokenize(part)]).tobytes()
+
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
