@@ -2,8 +2,11 @@
 
 Sources share a budget by weight; a source that would be used more often than allowed stops there, and its excess goes
 to the others. The budget is then dealt out in equal blocks: the next block always goes to the source with the highest
-quotient ``target / (2 * blocks so far + 1)``. Each source lies in a seeded order, and the mix takes its first blocks,
-going round again where a source is used more than once.
+quotient ``target / (2 * blocks so far + 1)``. A source's blocks are apportioned over its shards in the same way. Each
+shard lies in a seeded order, and the mix takes its first blocks, going round again where it is used more than once.
+
+Where a shard's selection ends is found on hashes and sizes alone. A small table of these ends then decides on every
+document where it lies, so no text is shuffled.
 """
 
 from __future__ import annotations
@@ -11,10 +14,12 @@ from __future__ import annotations
 import heapq
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticklake.llm.running import with_running_start
+from ticklake.llm.running import SHARD_ROWS
 from ticklake.llm.words import words_of
 
 BLOCK_WORDS = 64
@@ -67,27 +72,51 @@ def mix(
     """Append ``size`` (words), ``source_size``, ``target`` and ``taken``, the words of the document that the mix takes.
 
     Sources in the order of their names, null last, weigh as ``cycle`` repeats; ``budget`` is the mix's share of all
-    words. A document is taken whole as often as its source goes round; one document of each source may be taken in
-    part. None is taken more than ``most`` times its size. Texts without words have size 0. Equal input gives an equal
-    mix, whatever the order of rows.
+    words. A document is taken whole as often as its shard goes round; one document of each shard may be taken in part,
+    with all its copies if its row is repeated. None is taken more than ``most`` times its size. Texts without words have
+    size 0. Equal input gives an equal mix, whatever the order of rows.
     """
     sized = docs.withColumns({"size": F.size(words_of(F.col(text))).cast("long"), "_seed": F.xxhash64(F.lit(seed), id_column, text)})
-    totals = sized.groupBy(F.col(source).alias("_source")).agg(F.sum("size").alias("n")).limit(MAX_SOURCES + 1).collect()
+    totals = sized.groupBy(F.col(source).alias("_source")).agg(F.sum("size").alias("n"), F.count("*").alias("rows"))
+    totals = totals.limit(MAX_SOURCES + 1).collect()
     if len(totals) > MAX_SOURCES:
         raise ValueError(f"more than {MAX_SOURCES} sources: group them first")
     totals.sort(key=lambda r: (r["_source"] is None, r["_source"] or ""))
     sizes = [r["n"] for r in totals]
     targets = share_targets(sizes, [cycle[i % len(cycle)] for i in range(len(sizes))], budget * sum(sizes), most)
     quotas = apportion(targets, round(sum(targets) / BLOCK_WORDS))
-    rows = [(r["_source"], n, float(t), int(min(q * BLOCK_WORDS, most * n))) for r, n, t, q in zip(totals, sizes, targets, quotas)]
+    rows = [(r["_source"], k, sizes[k], float(targets[k]), quotas[k], -(-r["rows"] // SHARD_ROWS)) for k, r in enumerate(totals)]
     name_type = docs.schema[source].dataType.simpleString()
-    plan = docs.sparkSession.createDataFrame(rows, f"_source {name_type}, source_size long, target double, _words long")
-    started = with_running_start(sized, source, ["_seed", id_column], F.col("size"), "_start")
-    joined = started.drop("source_size", "target", "taken").join(F.broadcast(plan), F.col(source).eqNullSafe(F.col("_source")))
-    rounds = F.floor(F.col("_words") / F.greatest("source_size", F.lit(1)))
-    rest = F.col("_words") - rounds * F.col("source_size")
-    part = F.least(F.col("size"), F.greatest(F.lit(0), rest - F.col("_start")))
-    return joined.withColumn("taken", (rounds * F.col("size") + part).cast("long")).drop("_source", "_words", "_start", "_seed")
+    plan = docs.sparkSession.createDataFrame(rows, f"_source {name_type}, _k int, source_size long, target double, _blocks long, _shards long")
+
+    named = F.col(source).eqNullSafe(F.col("_source"))
+    dealt = sized.drop("source_size", "target", "taken").join(F.broadcast(plan), named).withColumn("_shard", F.pmod("_seed", "_shards"))
+    cuts = _shard_cuts(dealt.select("_k", "_blocks", "_shard", F.struct("_seed", id_column).alias("_at"), "size"), most)
+    found = dealt.withColumn("_at", F.struct("_seed", id_column)).join(cuts, ["_k", "_shard"], "left")
+    part = F.when(F.col("_at") < F.col("_cut"), F.col("size")).when(F.col("_at") == F.col("_cut"), F.col("_words")).otherwise(0)
+    taken = F.coalesce(F.col("_rounds") * F.col("size") + part, F.lit(0)).cast("long")
+    return found.withColumn("taken", taken).select(*sized.drop("_seed", "source_size", "target", "taken").columns, "source_size", "target", "taken")
+
+
+def _shard_cuts(slim: DataFrame, most: float) -> DataFrame:
+    """Rows ``(_k, _shard, _rounds, _cut, _words)``: what each shard gives to the mix.
+
+    A source's blocks are apportioned over its shards by their words. A shard is taken whole so many rounds, then up to
+    the document ``_cut`` in seeded order, and of that one so many words.
+    """
+
+    def share(shards: pd.DataFrame) -> pd.DataFrame:
+        shards = shards.sort_values("_shard")
+        words = np.array(apportion(shards["n"].tolist(), int(shards["_blocks"].iloc[0]))) * BLOCK_WORDS
+        return shards.assign(quota=np.minimum(words, (most * shards["n"]).astype("int64")))[["_k", "_shard", "n", "quota"]]
+
+    shards = slim.groupBy("_k", "_blocks", "_shard").agg(F.sum("size").alias("n")).where("n > 0")
+    shards = shards.groupBy("_k").applyInPandas(share, "_k int, _shard long, n long, quota long")
+    before = Window.partitionBy("_k", "_shard").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    started = slim.where("size > 0").withColumn("start", F.coalesce(F.sum("size").over(before), F.lit(0)))
+    rest = F.col("quota") % F.col("n")
+    found = started.join(shards, ["_k", "_shard"]).where((F.col("start") <= rest) & (rest < F.col("start") + F.col("size")))
+    return found.select("_k", "_shard", F.floor(F.col("quota") / F.col("n")).alias("_rounds"), F.col("_at").alias("_cut"), (rest - F.col("start")).alias("_words"))
 
 
 def first_words(text: Column, n: Column) -> Column:
