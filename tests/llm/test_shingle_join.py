@@ -1,6 +1,8 @@
 import random
 import re
 
+import numpy as np
+
 from ticklake.llm import shingle_join
 from ticklake.llm.components import connected_components
 
@@ -67,6 +69,17 @@ def test_a_set_that_only_a_later_pass_pairs_is_verified(spark, monkeypatch):
     assert out == {i: i - i % 3 for i, _ in rows}
 
 
+def test_long_unrelated_texts_are_pruned():
+    rng = np.random.default_rng(1)
+    sets = [rng.integers(-(2**63), 2**63, n) for n in [5000] * 60 + [450] * 60 + [530] * 60]
+    sets.append(np.concatenate([sets[0][:4500], sets[1][:500]]))
+    counts = [np.bincount(s & (g - 1), minlength=g).astype("u1").tobytes() for s in sets for g in [shingle_join.group_count(len(s))]]
+    every = np.arange(len(sets))
+    pairs = shingle_join._near_pairs(counts, np.array([len(s) for s in sets]), every, every, 75)
+    found = {(a, b) for i, j, bound in pairs for a, b in zip(*(v[k] for v, k in zip((i, j), np.nonzero(bound)))) if a != b}
+    assert found == {(0, 180), (180, 0)}
+
+
 def test_one_of_each_with_odd_rows(spark):
     rows = [(5, "one two three four five six", "x"), (3, "one two three four five six", None), (None, "lonely text", "y"), (9, None, "z"), (9, None, "z")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id string")

@@ -4,14 +4,17 @@ Each document is the set of its distinct five-word shingles. Two documents link
 sets reaches a threshold; the join returns the connected components of those links.
 
 1. Equal sets are one node, so exact copies cost nothing further.
-2. Shingle hashes fall into a fixed number of groups; how many fall into each makes the set a point. Two sets share at
-   most the sum of the smaller counts over all groups, which bounds their similarity from above.
+2. Shingle hashes fall into groups; how many fall into each makes the set a point. Two sets share at most the sum of the
+   smaller counts over all groups, which bounds their similarity from above. Longer sets have more groups.
 3. Points meet in blocks, one for each of a set's 24 smallest shingle hashes. Two sets of similarity s share none of
    those with a chance below ``(1 - s) ** 24``: under 4e-15 at 0.75, the order of a hash collision.
 4. In a block, an R-tree over the points finds the pairs whose bound reaches the threshold. Large blocks are dealt out
    as tiles of bounded size.
-5. Surviving pairs are verified on the whole sets. The first two passes take each point's best partners only, which
-   joins large groups of copies with few pairs; the last one takes every surviving pair that is not yet connected.
+5. Surviving pairs are verified on the whole sets.
+
+Quick passes come first: they take one partner for each point, and compare a chunk of a large block with itself and its
+neighbours only. That connects large groups of copies with about one pair for each copy. The last pass compares all
+chunks of the blocks that still hold several components, and takes every surviving pair between two of them.
 """
 
 from __future__ import annotations
@@ -25,14 +28,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.llm.components import connected_components, stored
+from ticklake.llm.membership import with_possible_members
 from ticklake.llm.words import ASCII_UPPER, let, words_of
 
 GROUPS = 128
 BLOCK_KEYS = 24
-TILE_ROWS = 2048
+TILE_ROWS = 4096
 LEAF = 32
-#: Partners taken for each point in each pass; None is all.
-PASSES = (1, 4, None)
+#: Block keys used by each pass, and whether it is a quick one.
+PASSES = ((4, True), (BLOCK_KEYS, True), (BLOCK_KEYS, False))
 
 
 def shingles(text: Column, width: int = 5) -> Column:
@@ -43,6 +47,14 @@ def shingles(text: Column, width: int = 5) -> Column:
     return F.array_distinct(let(words, lambda w: F.when(F.size(w) >= width, long(w)).otherwise(short(w))))
 
 
+def group_count(size: int) -> int:
+    """Groups for a set of that size, so that they hold 4 shingles at most on average."""
+    groups = GROUPS
+    while size > 4 * groups:
+        groups *= 4
+    return groups
+
+
 def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each set: its size, a digest, its block keys and its counts by group."""
     for batch in batches:
@@ -52,7 +64,9 @@ def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for start, end in zip(ends[:-1], ends[1:]):
             s = np.sort(flat[start:end])
-            counts = np.bincount(s & (GROUPS - 1), minlength=GROUPS).astype("<i4")
+            groups = group_count(len(s))
+            # One byte each: hashes spread evenly, so no group comes near 255.
+            counts = np.bincount(s & (groups - 1), minlength=groups).astype("u1")
             rows.append((len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(), s[:BLOCK_KEYS], counts.tobytes()))
         size, node, keys, counts = zip(*rows) if rows else ((), (), (), ())
         yield pa.RecordBatch.from_arrays(
@@ -94,53 +108,61 @@ class CountTree:
             yield other.order[own], self.order[found], bound
 
 
-def _search(percent: int, partners: int | None):
-    """Candidate pairs of one tile: each point's best partners in other components, or all of them."""
+def _near_pairs(counts: list[bytes], sizes: np.ndarray, left: np.ndarray, right: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Indices of right points, of left points, and their bounds. Two points are compared by the groups of the smaller one."""
+    groups = np.array([len(c) for c in counts])
+    for width in np.unique(groups):
+        x, y = left[groups[left] >= width], right[groups[right] >= width]
+        folded = lambda which: np.array([np.frombuffer(counts[k], "u1").reshape(-1, width).sum(0) for k in which], "i4").reshape(-1, width)
+        tree, other = CountTree(folded(x), sizes[x]), CountTree(folded(y), sizes[y])
+        for i, j, bound in tree.pairs(other, percent):
+            i, j = y[i], x[j]
+            finer = (groups[i] > width)[:, None] & (groups[j] > width)[None, :]
+            yield i, j, np.where(finer, 0.0, bound)
+
+
+def _search(percent: int, quick: bool):
+    """Candidate pairs of one tile between different components: each point's best partner, or all of them."""
 
     def search(tile: pa.Table) -> pa.Table:
-        points = np.frombuffer(b"".join(tile["counts"].to_pylist()), "<i4").reshape(len(tile), GROUPS)
         sizes, side, rank, part = (tile[c].to_numpy() for c in ("size", "side", "rank", "part"))
-        left = np.flatnonzero(side <= 0)
-        right = np.flatnonzero(side >= 0)
-        tree, other = CountTree(points[left], sizes[left]), CountTree(points[right], sizes[right])
-        out: list[tuple[np.ndarray, np.ndarray]] = []
-        for i, j, bound in tree.pairs(other, percent):
-            i, j = right[i], left[j]
+        left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
+        out = [(np.array([], int), np.array([], int), np.array([], float))]
+        for i, j, bound in _near_pairs(tile["counts"].to_pylist(), sizes, left, right, percent):
             bound = np.where(part[i][:, None] == part[j][None, :], 0.0, bound)
-            if partners is None:
-                x, y = np.nonzero(bound)
-            else:
+            if not quick and not side.any():  # one chunk with itself: each pair once
+                bound = np.where(rank[j][None, :] < rank[i][:, None], bound, 0.0)
+            if quick:
                 # A partner further back first: chains of copies then hang on few points.
                 bound = np.where((rank[j][None, :] < rank[i][:, None]) & (bound > 0), bound + 2, bound)
-                best = np.argsort(-bound, axis=1, kind="stable")[:, :partners]
-                x, y = np.repeat(np.arange(len(i)), best.shape[1]), best.ravel()
+                x, y = np.arange(len(i)), bound.argmax(1)
                 x, y = x[bound[x, y] > 0], y[bound[x, y] > 0]
-            out.append((i[x], j[y]))
-        x, y = (np.concatenate(c) for c in zip(*out)) if out else (np.array([], int), np.array([], int))
-        swap = rank[x] < rank[y]
-        x, y = np.where(swap, y, x), np.where(swap, x, y)
-        x, y = np.unique(np.stack([x, y]), axis=1)
-        return pa.table({"a": tile["node"].take(pa.array(x)), "b": tile["node"].take(pa.array(y))})
+            else:
+                x, y = np.nonzero(bound)
+            out.append((i[x], j[y], bound[x, y]))
+        x, y, bound = (np.concatenate(c) for c in zip(*out))
+        return pa.table({"a": tile["node"].take(pa.array(x)), "b": tile["node"].take(pa.array(y)), "bound": bound})
 
     return search
 
 
-def _tiles(nodes: DataFrame) -> DataFrame:
-    """Rows ``(tile, side, node)``: blocks of at least two nodes, large ones dealt out as tiles of bounded size.
+def _tiles(entries: DataFrame, quick: bool) -> DataFrame:
+    """Rows ``(tile, side, node, part)`` of entries ``(node, part, block)``: blocks in which several components meet.
 
-    Blocks with the same members are searched once. A block of several chunks becomes a tile for each pair of chunks;
-    side tells the chunk, 0 where a tile compares one chunk with itself.
+    Blocks with the same members are searched once. The members of a large block are dealt out over chunks. A quick pass
+    compares each chunk with itself and the next one, the exact one every two chunks. ``side`` tells the chunk, 0 where a
+    tile compares one chunk with itself.
     """
-    entries = nodes.select("node", F.explode("keys").alias("block"))
     members = [F.bit_xor(F.xxhash64(F.lit(seed), "node")).alias(f"m{seed}") for seed in (1, 2)]
-    blocks = entries.groupBy("block").agg(F.count("*").alias("n"), *members).where("n > 1")
-    blocks = blocks.groupBy("n", "m1", "m2").agg(F.min("block").alias("block"))
+    blocks = entries.groupBy("block").agg(F.count("*").alias("n"), F.min("part").alias("low"), F.max("part").alias("high"), *members)
+    blocks = blocks.where("low <> high").groupBy("n", "m1", "m2").agg(F.min("block").alias("block"))
     chunks = F.ceil(F.col("n") / TILE_ROWS).cast("int")
     dealt = entries.join(blocks.select("block", chunks.alias("chunks")), "block").withColumn("own", F.pmod(F.hash("node"), "chunks"))
-    other = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other")
-    dealt = dealt.select("block", "node", "own", other)
+    beside = F.array_distinct(F.transform(F.array(F.lit(0), F.lit(1), F.lit(-1)), lambda k: F.pmod(F.col("own") + k, "chunks")))
+    other = beside if quick else F.sequence(F.lit(0), F.col("chunks") - 1)
+    dealt = dealt.select("block", "node", "part", "own", F.explode(other).alias("other"))
     tile = F.xxhash64("block", F.least("own", "other"), F.greatest("own", "other"))
-    return dealt.select(tile.alias("tile"), F.signum(F.col("own") - F.col("other")).cast("int").alias("side"), "node")
+    return dealt.select(tile.alias("tile"), F.signum(F.col("own") - F.col("other")).cast("int").alias("side"), "node", "part")
 
 
 def similar_components(docs: DataFrame, percent: int = 75, width: int = 5, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -159,18 +181,21 @@ def similar_components(docs: DataFrame, percent: int = 75, width: int = 5, id_co
     sets = points.where("size > 0")
     first_ids = sets.groupBy("node").agg(F.min("key.id").alias("first_id"))
     nodes = sets.select("node", "size", "keys", "counts").dropDuplicates(["node"])
-    tiles = _tiles(nodes).join(nodes.select("node", F.xxhash64("node").alias("rank"), "size", "counts"), "node")
-    tiles = stored(tiles, "tiles")
+    nodes = stored(nodes.withColumn("rank", F.xxhash64("node")), "nodes")
 
     parts = links = checked = full = None
-    for partners in PASSES:
+    for keys, quick in PASSES:
+        entries = nodes.select("node", "rank", F.slice("keys", 1, keys).alias("keys"))
         if parts is None:
-            labelled = tiles.withColumn("part", F.col("rank"))
+            entries = entries.withColumn("part", F.col("rank"))
         else:
-            labelled = tiles.join(parts, "node", "left").withColumn("part", F.xxhash64(F.coalesce("root", "node"))).drop("root")
-            mixed = labelled.groupBy("tile").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo <> hi")
-            labelled = labelled.join(mixed.select("tile"), "tile", "left_semi")
-        pairs = labelled.groupBy("tile").applyInArrow(_search(percent, partners), "a binary, b binary").distinct()
+            entries = entries.join(parts, "node", "left").withColumn("part", F.xxhash64(F.coalesce("root", "node")))
+        tiles = _tiles(entries.select("node", "part", F.explode("keys").alias("block")), quick)
+        points_of = nodes.select("node", "rank", "size", "counts")
+        pairs = tiles.join(points_of, "node").groupBy("tile").applyInArrow(_search(percent, quick), "a binary, b binary, bound double")
+        if quick:
+            pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("bound", "b")).alias("b"))
+        pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
         if checked is not None:
             pairs = pairs.join(checked, ["a", "b"], "left_anti")
         pairs = stored(pairs, "pairs")
@@ -180,7 +205,8 @@ def similar_components(docs: DataFrame, percent: int = 75, width: int = 5, id_co
         if full is None or not ends.isEmpty():
             wanted = points.join(ends, "node", "left_semi").groupBy("node").agg(F.min("key").alias("one"))
             same = F.col("key.id").eqNullSafe(F.col("one.id")) & (F.col("key.mark") == F.col("one.mark"))
-            found = texts.join(wanted, same).dropDuplicates(["node"])
+            possible = with_possible_members(texts, F.col("key"), wanted, F.col("one")).where("possible")
+            found = possible.join(wanted, same).dropDuplicates(["node"])
             found = stored(found.select("node", shingles(F.col("text"), width).alias("shingles")), "sets")
             full = found if full is None else full.union(found)
         shared = F.size(F.array_intersect("x.shingles", "y.shingles"))
@@ -206,4 +232,7 @@ def one_of_each(docs: DataFrame, percent: int = 75, id_column: str = "doc_id", t
     Rows without an id stay, and so do repeated rows of an id that stays.
     """
     copies = similar_components(docs, percent, id_column=id_column, text=text).where(F.col(id_column) > F.col("component_id"))
-    return docs.join(copies.select(id_column), id_column, "left_anti").select(docs.columns)
+    copies = stored(copies.select(id_column), "copies")
+    sifted = with_possible_members(docs, F.col(id_column), copies, F.col(id_column))
+    others = sifted.where("possible").join(copies, id_column, "left_anti")
+    return sifted.where("NOT possible").select(docs.columns).union(others.select(docs.columns))
