@@ -1,6 +1,8 @@
 """The pages and their texts are made up for the tests."""
 
 import hashlib
+import random
+import time
 
 import pytest
 
@@ -98,3 +100,21 @@ def test_longest_rule_wins_and_mined_rules_judge_the_rest(spark):
     assert out[7][:2] == ("b:", "//c/d")
     assert out[8] == ("spam.com", "/win/1", None, "block")
     assert len(out) == len(rows)
+
+
+def test_links_around_plain_blocks_are_no_article():
+    menu = "".join(f'<div><a href="/{i}">Some section number {i}</a></div>' for i in range(40))
+    article = [f"Paragraph {i} tells a story, with <a href='#'>one link</a> in it." for i in range(6)]
+    page = f"<body>{menu}{''.join(f'<div>{p}</div>' for p in article)}{menu}</body>"
+    assert main_text.extract(page).split("\n") == [f"Paragraph {i} tells a story, with one link in it." for i in range(6)]
+
+
+def test_malformed_and_hidden_markup():
+    for middle in ("<![foo[x]]>", "<![>", "<![if IE]>", "<!>", "</>", "<p hidden>no</p>", "<div style='Display: none'><p>no</p></div>"):
+        assert main_text.extract(f"<p>a</p>{middle}<p>b</p>") == "a\nb"
+    start = time.process_time()
+    assert main_text.extract("<p>a < b</p>" + '<a b="' * 30_000) == "a < b"
+    assert time.process_time() - start < 2
+    rng = random.Random(4)  # made-up broken markup
+    for _ in range(3000):
+        main_text.extract("".join(rng.choices(["<", ">", "<!", "<![", "[", "]]>", "--", "&#x", "<a ", "</p", "<p>", "text", '"', "'", "=", "/", "<?", "<script>", "<main>"], k=25)))

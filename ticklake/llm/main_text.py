@@ -1,10 +1,12 @@
 """Main text of web pages by line-block distribution.
 
-Markup is stripped into lines, one for each block element. Lines outside the article elements of a page weigh nothing;
-the others weigh their length. The sum of weights over a sliding window of lines surges where an article begins and
-dives where it ends. The text between the surge and the dive with the most text is the article. Menus, notices, adverts,
-forms and the like are left out, unless the page's article lies in them. Inside an article, or in a page without article elements, they are no lines at all, so
-however long they are, the text around them stays together.
+Markup is stripped into lines, one for each block element, and each line weighs its length. Lines that are mostly links
+weigh nothing, and neither do those outside the article elements of a page that has some. The sum of weights over a
+sliding window of lines surges where an article begins and dives where it ends. The text between the surge and the dive
+with the most text is the article.
+
+Tags and classes only help: menus, notices, adverts, forms and the like are left out, unless the page's article lies in
+them. Inside an article they are no lines at all, so however long they are, the text around them stays together.
 """
 
 from __future__ import annotations
@@ -33,12 +35,16 @@ MARKS = frozenset(
     "sponsored subscribe toolbar widget".split()
 )
 
+HIDING = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+#: A tag that the end of the page cuts off.
+CUT_TAG = re.compile(r"<[a-zA-Z/!?]")
+
 #: Mark of all elements whose text no reader sees.
 NEVER_SHOWN = -1
 
 
 class _Lines(HTMLParser):
-    """Collects (text, mark, article) for each block of a page.
+    """Collects (text, mark, article, share of it in links) for each block of a page.
 
     Elements that look like no part of an article have a mark, a number. A block has the mark and the article element
     next around it; 0 is none.
@@ -46,8 +52,9 @@ class _Lines(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int]] = []
+        self.lines: list[tuple[str, int, int, float]] = []
         self.parts: list[str] = []
+        self.linked = 0
         self.open: list[tuple[str, int, int]] = []  # tag, mark and article around it
         self.count: Counter[str] = Counter()
         self.mark = self.article = 0
@@ -56,8 +63,8 @@ class _Lines(HTMLParser):
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            self.lines.append((text, self.mark, self.article))
-        self.parts = []
+            self.lines.append((text, self.mark, self.article, self.linked / len(text)))
+        self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
         if tag in INLINE:
@@ -67,12 +74,13 @@ class _Lines(HTMLParser):
         if tag in VOID:
             return
         names = re.findall(r"[a-z]+", " ".join(v or "" for k, v in attrs if k in ("class", "id")).lower()) if attrs else ()
-        marked = tag in HIDDEN or tag in AROUND or tag == "header" and not self.article or tag not in ("html", "body") and not MARKS.isdisjoint(names)
+        unseen = tag in HIDDEN or any(k == "hidden" or k == "style" and HIDING.search(v or "") for k, v in attrs)
+        marked = unseen or tag in AROUND or tag == "header" and not self.article or tag not in ("html", "body") and not MARKS.isdisjoint(names)
         if marked and tag in INLINE:
             self.end_line()
         self.open.append((tag, self.mark, self.article))
         self.count[tag] += 1
-        if tag in HIDDEN:
+        if unseen:
             self.mark = NEVER_SHOWN
         elif marked and self.mark != NEVER_SHOWN:
             self.marks.append(self.mark)
@@ -95,11 +103,18 @@ class _Lines(HTMLParser):
 
     def handle_data(self, data):
         self.parts.append(data)
+        if self.count["a"]:
+            self.linked += len(data.strip())
+
+    def parse_marked_section(self, i, report=1):
+        """``<![...`` means nothing in a page but for character data; like a browser, skip it up to the next bracket."""
+        is_data = self.rawdata.startswith("<![CDATA[", i)
+        return super().parse_marked_section(i, report) if is_data else self.parse_bogus_comment(i)
 
     def around_article(self) -> set[int]:
         """0 and the marks around the page's article: its main element, or else an unmarked or the longest article."""
         sizes = [0] * len(self.articles)
-        for text, mark, article in self.lines:
+        for text, mark, article, _ in self.lines:
             if mark == self.articles[article][1]:
                 sizes[article] += len(text)
         for k in range(len(sizes) - 1, 0, -1):
@@ -118,16 +133,18 @@ class _Lines(HTMLParser):
 def extract(html: str) -> str:
     """The article of one page, its blocks joined by newlines; empty if there is none."""
     page = _Lines()
-    page.feed(html)
+    cut = CUT_TAG.search(html, html.rfind(">") + 1)
+    page.feed(html[: cut.start()] if cut else html)
     page.close()
     page.end_line()
     around = page.around_article()
     within = [False]
     for _, mark, outer in page.articles[1:]:
         within.append(within[outer] or mark in around)
-    found = [(text, mark in around, within[article]) for text, mark, article in page.lines]
-    has_article = any(kept and inside for _, kept, inside in found)
-    lines = [(text, kept and (inside or not has_article)) for text, kept, inside in found if kept or has_article and not inside]
+    found = [(text, mark in around, within[article], linked) for text, mark, article, linked in page.lines]
+    has_article = any(kept and inside for _, kept, inside, _ in found)
+    prose = lambda inside, linked: inside if has_article else linked <= 0.5
+    lines = [(text, kept and prose(inside, linked)) for text, kept, inside, linked in found if kept or has_article and not inside]
     weights = [len(text) * counts for text, counts in lines]
     sums = [0, *accumulate(weights)]
     best, start = (0, 0, 0), None
