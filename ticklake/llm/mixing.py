@@ -14,8 +14,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -105,13 +104,14 @@ def _shard_cuts(slim: DataFrame, most: float) -> DataFrame:
     the document ``_cut`` in seeded order, and of that one so many words.
     """
 
-    def share(shards: pd.DataFrame) -> pd.DataFrame:
-        shards = shards.sort_values("_shard")
-        words = np.array(apportion(shards["n"].tolist(), int(shards["_blocks"].iloc[0]))) * BLOCK_WORDS
-        return shards.assign(quota=np.minimum(words, (most * shards["n"]).astype("int64")))[["_k", "_shard", "n", "quota"]]
+    def share(shards: pa.Table) -> pa.Table:
+        shards = shards.sort_by("_shard")
+        sizes = shards["n"].to_pylist()
+        quotas = [min(q * BLOCK_WORDS, int(most * n)) for q, n in zip(apportion(sizes, shards["_blocks"][0].as_py()), sizes)]
+        return shards.select(["_k", "_shard", "n"]).append_column("quota", pa.array(quotas, pa.int64()))
 
     shards = slim.groupBy("_k", "_blocks", "_shard").agg(F.sum("size").alias("n")).where("n > 0")
-    shards = shards.groupBy("_k").applyInPandas(share, "_k int, _shard long, n long, quota long")
+    shards = shards.groupBy("_k").applyInArrow(share, "_k int, _shard long, n long, quota long")
     before = Window.partitionBy("_k", "_shard").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
     started = slim.where("size > 0").withColumn("start", F.coalesce(F.sum("size").over(before), F.lit(0)))
     rest = F.col("quota") % F.col("n")

@@ -33,7 +33,7 @@ from ticklake.llm.words import ASCII_UPPER, let, words_of
 
 GROUPS = 128
 BLOCK_KEYS = 24
-TILE_ROWS = 4096
+TILE_ROWS = 2048
 LEAF = 32
 #: Block keys used by each pass, and whether it is a quick one.
 PASSES = ((4, True), (BLOCK_KEYS, True), (BLOCK_KEYS, False))
@@ -113,7 +113,8 @@ def _near_pairs(counts: list[bytes], sizes: np.ndarray, left: np.ndarray, right:
     groups = np.array([len(c) for c in counts])
     for width in np.unique(groups):
         x, y = left[groups[left] >= width], right[groups[right] >= width]
-        folded = lambda which: np.array([np.frombuffer(counts[k], "u1").reshape(-1, width).sum(0) for k in which], "i4").reshape(-1, width)
+        fold = lambda stored: np.frombuffer(stored, "u1").reshape(-1, width).sum(0, dtype="i4")
+        folded = lambda which: np.array([fold(counts[k]) for k in which], "i4").reshape(-1, width)
         tree, other = CountTree(folded(x), sizes[x]), CountTree(folded(y), sizes[y])
         for i, j, bound in tree.pairs(other, percent):
             i, j = y[i], x[j]
@@ -141,6 +142,7 @@ def _search(percent: int, quick: bool):
                 x, y = np.nonzero(bound)
             out.append((i[x], j[y], bound[x, y]))
         x, y, bound = (np.concatenate(c) for c in zip(*out))
+        pa.default_memory_pool().release_unused()  # workers live on beside the JVM
         return pa.table({"a": tile["node"].take(pa.array(x)), "b": tile["node"].take(pa.array(y)), "bound": bound})
 
     return search
