@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from conftest import assert_same_rows, duck
-from ticklake.plans import market, streams
+from ticklake.plans import compaction, history, market, streams
 from ticklake.session import run_folder
 from ticklake.sources import tables
 from ticklake.streaming import archive
@@ -46,3 +46,46 @@ def test_copies_in_later_batches_are_dropped(spark, odd_dir):
         query.processAllAvailable()
         query.stop()
         assert archive.read_archive(spark, base, ticks.schema).count() == ticks.select("tick_id").distinct().count()
+
+
+def test_price_model_equals_a_two_pass_fit(spark, data_dir):
+    found = market.price_model_job(spark, data_dir).toPandas().sort_values("symbol")
+    expected = duck(data_dir).execute(market.PRICE_MODEL_SQL).df().sort_values("symbol")
+    exact = ["symbol", "steps", "base_price"]
+    assert_same_rows(found[exact], expected[exact])
+    np.testing.assert_allclose(found[["volatility", "drift"]], expected[["volatility", "drift"]], rtol=1e-9)
+
+
+@pytest.mark.parametrize("range_rows,warmup_rows", [(50, 20), (40, 1000)])
+def test_warmup_checks_equal_a_plain_loop(spark, odd_dir, range_rows, warmup_rows):
+    def state(volumes):
+        s = None
+        for v in map(float, volumes):
+            s = 0.9 * (s or v) + 0.1 * v
+        return s
+
+    ticks = duck(odd_dir).execute("SELECT symbol, volume FROM trade_ticks ORDER BY symbol, event_time, tick_id").df()
+    expected = set()
+    for symbol, rows in ticks.groupby("symbol"):
+        volumes = rows.volume.tolist()
+        for k, at in enumerate(range(range_rows, len(volumes), range_rows), 1):
+            end, start = state(volumes[:at]), state(volumes[max(0, at - warmup_rows) : at])
+            expected.add((symbol, k, end, start, end == start))
+    found = [tuple(r) for r in history.warmup_check_job(spark, odd_dir, range_rows, warmup_rows).collect()]
+    assert len(found) == len(expected) and set(found) == expected
+
+
+def test_compaction_keeps_every_line(spark, odd_dir, monkeypatch):
+    lines, path = tables.landing_lines(spark, odd_dir), run_folder(spark, "archive")
+    found = compaction.landing_compaction_job(spark, odd_dir, path).toPandas()
+    expected = duck(odd_dir).execute("SELECT topic, record_date, count(DISTINCT file_path) AS source_files, count(*) AS lines, "
+                                     "CAST(sum(octet_length(encode(line))) AS BIGINT) AS line_bytes FROM landing_lines GROUP BY ALL").df()
+    assert_same_rows(found.drop(columns="archive_files"), expected)
+    assert found.archive_files.between(1, found.source_files).all()
+    day = lines.where(lines.record_date == found.record_date.max())
+    compaction.compact(spark, day, path)
+    archive = spark.read.schema(compaction.SCHEMA).parquet(path).select(lines.columns)
+    assert archive.exceptAll(lines).isEmpty() and lines.exceptAll(archive).isEmpty()
+    monkeypatch.setattr(compaction.warehouse, "write_table", lambda *_, **__: None)
+    with pytest.raises(RuntimeError, match="differs"):
+        compaction.compact(spark, day.limit(3), path)

@@ -213,6 +213,7 @@ def volume_average(
     warmup: int = config.EMA_WARMUP_EXACT,
     range_rows: int = config.MAX_RANGE_ROWS,
     order: tuple[str, ...] = ORDER,
+    position: str | None = None,
 ) -> DataFrame:
     """Add ``prev_price`` and ``avg_volume``, the average each row is compared with.
 
@@ -221,7 +222,8 @@ def volume_average(
     it is 0; the row sees ``a``, then ``(1 - alpha) * a + alpha * volume`` is
     stored. Symbols are cut into ranges of ``range_rows``, each started from
     ``warmup`` earlier rows and run again where that start was not exact, so
-    the result equals the sequential recurrence and no task holds more than a range.
+    the result equals the sequential recurrence and no task holds more than a range. ``position`` names a column for
+    each row's rank within its symbol, from 0.
     """
     ensure_checkpoint_dir(ticks.sparkSession)
     scanned = _scan(ticks, key, price, volume, alpha, range_rows, warmup, order).checkpoint(eager=True)
@@ -230,7 +232,8 @@ def volume_average(
         summary = scanned.where("_summary").select(F.col(key).alias("_k"), F.col("_range").alias("_r"), "_start", prior_end.alias("_prior_end"))
         broken = summary.where((F.col("_r") > 0) & ~F.col("_start").eqNullSafe(F.col("_prior_end"))).drop("_start").checkpoint(eager=True)
         if broken.isEmpty():
-            return scanned.where("NOT _summary").drop("_pos", "_range", "_summary", "_start", "_end")
+            rows = scanned.where("NOT _summary").drop("_range", "_summary", "_start", "_end")
+            return rows.withColumnRenamed("_pos", position) if position else rows.drop("_pos")
         same = F.col(key).eqNullSafe(F.col("_k")) & (F.col("_range") == F.col("_r"))
         again = scanned.join(broken, same).drop("_k", "_r").groupBy(key, "_range").applyInPandas(_resume_function(volume, alpha), scanned.schema)
         scanned = scanned.join(broken, same, "left_anti").unionByName(again).checkpoint(eager=True)
@@ -239,3 +242,28 @@ def volume_average(
 def volume_ratio(avg_volume: str = "avg_volume", volume: str = "volume"):
     """``volume / a`` when ``a > 0``, else 1.0."""
     return F.when(F.col(avg_volume) > 0, F.col(volume) / F.col(avg_volume)).otherwise(F.lit(1.0))
+
+
+def warmup_checks(ticks: DataFrame, range_rows: int, warmup_rows: int, alpha: float = config.VOLUME_EMA_ALPHA) -> DataFrame:
+    """Whether each range of a symbol's ticks could start from an average warmed up on the rows before it.
+
+    ``end_state`` is the unbroken average behind the preceding range, ``start_state`` the one that starts afresh so many
+    rows earlier; ``agrees`` compares them bit for bit. A group holds the warm-up rows of one range, never a symbol.
+    """
+    next_state = lambda seen, volume: F.lit(1.0 - alpha) * seen + F.lit(alpha) * volume
+    rows = volume_average(ticks, alpha=alpha, position="pos")
+    first, last = F.floor(F.col("pos") / range_rows) + 1, F.floor((F.col("pos") + warmup_rows) / range_rows)
+    warms = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
+    starts = F.when(F.col("pos") % range_rows == 0, F.array(first - 1)).otherwise(F.array().cast("array<bigint>"))
+    volume = F.col("volume").cast("double")
+    row = F.struct("pos", volume.alias("volume"), next_state(F.col("avg_volume"), volume).alias("state"))
+    seen = rows.select("symbol", row.alias("row"), F.explode(F.concat(warms, starts)).alias("range_no"))
+    is_start = F.col("row.pos") == F.col("range_no") * range_rows
+    ranges = seen.where("range_no > 0").groupBy("symbol", "range_no").agg(
+        F.sort_array(F.collect_list(F.when(~is_start, F.col("row")))).alias("before"), F.max(is_start).alias("exists")
+    ).where("exists")
+    afresh = F.aggregate(
+        "before", F.lit(None).cast("double"), lambda s, r: next_state(F.when(s != 0, s).otherwise(r["volume"]), r["volume"])
+    )
+    states = ranges.select("symbol", "range_no", F.element_at("before", -1)["state"].alias("end_state"), afresh.alias("start_state"))
+    return states.withColumn("agrees", F.col("end_state") == F.col("start_state"))

@@ -12,7 +12,7 @@ from ticklake.operators import alerts as alert_ops
 from ticklake.operators import curated, daily, late, prices, progress, quality
 from ticklake.operators.bars import vwap_bars
 from ticklake.operators.enrich import enrich, quote_columns
-from ticklake.operators.sequence import previous_value
+from ticklake.operators.sequence import previous_value, warmup_checks
 from ticklake.session import run_folder, use_utc
 from ticklake.sources import curated_tables, tables, warehouse
 
@@ -175,6 +175,11 @@ def volume_ema_ranges_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_ops.volume_averages(_ema_ticks(spark, data_dir), warmup=config.EMA_WARMUP_FAST, range_rows=config.SHORT_RANGE_ROWS)
 
 
+def warmup_check_job(spark: SparkSession, data_dir: str, range_rows: int = 1000, warmup_rows: int = 400) -> DataFrame:
+    """For each range of a symbol's ticks, whether an average warmed up on the rows before it starts exactly right."""
+    return warmup_checks(_ema_ticks(spark, data_dir), range_rows, warmup_rows)
+
+
 # The average is a recurrence, so its SQL is a recursive query over each
 # symbol's rows in order; literals are doubles so both sides round alike.
 VOLUME_EMA_SQL = f"""

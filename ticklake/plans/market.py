@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ticklake.operators.outcomes import alert_outcomes
+from ticklake.operators.price_model import fit_price_model
 from ticklake.operators.sector_index import sector_index
 from ticklake.plans.history import SPIKE_ALERTS_SQL
 from ticklake.session import use_utc
@@ -58,3 +59,28 @@ SELECT tick_id, symbol, event_time, alert_type, severity, price AS alert_price,
        CASE WHEN alert_type = 'PRICE_SPIKE' THEN (price - later_price) / (price - prev_price) * 100 END AS retraced_pct
 FROM f
 """
+
+
+def price_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly volatility and drift of each symbol, fitted to its price by minutes."""
+    use_utc(spark)
+    return fit_price_model(tables.trade_ticks(spark, data_dir))
+
+
+PRICE_MODEL_SQL = """
+WITH m AS (
+  SELECT symbol, CAST(timezone('UTC', event_time) AS DATE) AS day, time_bucket(INTERVAL 1 MINUTE, event_time) AS minute,
+         max_by(price, (event_time, tick_id)) AS price
+  FROM trade_ticks
+  WHERE price > 0 AND CAST(timezone('UTC', event_time) AS TIME) >= TIME '14:30' AND CAST(timezone('UTC', event_time) AS TIME) < TIME '21:00'
+  GROUP BY ALL
+), s AS (
+  SELECT *, ln(price / lag(price) OVER w) AS r, date_diff('minute', lag(minute) OVER w, minute) / 98280 AS t
+  FROM m WINDOW w AS (PARTITION BY symbol, day ORDER BY minute)
+), f AS (
+  SELECT symbol, count(r) AS steps, sum(r) / sum(t) AS m, max_by(price, minute) AS base_price FROM s GROUP BY symbol HAVING count(r) >= 2
+), v AS (
+  SELECT symbol, sqrt(sum((r - m * t) ** 2 / t) / any_value(steps)) AS volatility FROM s JOIN f USING (symbol) WHERE r IS NOT NULL GROUP BY symbol
+)
+SELECT symbol, steps, volatility, m + volatility ** 2 / 2 AS drift, base_price FROM f JOIN v USING (symbol)
+"""
