@@ -3,6 +3,8 @@
 import hashlib
 import random
 import time
+from collections import Counter
+from itertools import combinations
 
 import pytest
 
@@ -64,8 +66,8 @@ def test_archives_give_back_every_page(spark, tmp_path):
     rows = [(1, "http://a", long), (2, None, long), (7, "http://b\r\nX: y", long), (3, "u", None), (4, "u", ""), (5, "u", "short"), (6, "u", "short")]
     warc.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{tmp_path}/w", segment_chars=100)
     records = warc.read_archive(spark, f"{tmp_path}/w")
-    payloads = {r.record_id: r.payload for r in records.collect()}
-    assert bytes(payloads["urn:page:7"]).decode() == long
+    payloads = {r.record_id.split(":")[2]: r.payload for r in records.collect()}
+    assert bytes(payloads["7"]).decode() == long
     out = {r.page_id: (r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in warc.payload_digests(records).collect()}
     figures = lambda t: (len(t.encode()), hashlib.sha1(t.encode()).hexdigest())
     assert out == {
@@ -74,6 +76,20 @@ def test_archives_give_back_every_page(spark, tmp_path):
     }
 
 
+def test_every_row_of_repeated_pages_comes_back(spark, tmp_path):
+    long, other = "x\u00e9" * 700, "y" * 1500
+    rows = [(2, "u", long), (2, "u", long), (1, "u", long), (None, "u", long), (None, "v", other), (None, "v", other), (3, "u", "short"), (3, "u", "short"), (4, "u", other[:-1])]
+    warc.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{tmp_path}/w", segment_chars=100)
+    out = warc.payload_digests(warc.read_archive(spark, f"{tmp_path}/w")).collect()
+    expected = Counter()
+    for page, _, html in rows:
+        data = html.encode()
+        ids = [p for p, _, h in rows if h == html and p is not None]
+        again = len(data) >= 1000 and bool(ids) and page != max(ids)
+        expected[page, len(data), hashlib.sha1(data).hexdigest(), "revisit" if again else "response", max(ids) if again else None] += 1
+    assert Counter((r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in out) == expected
+
+
 def test_a_missing_segment_is_an_error(spark, tmp_path):
     pages = spark.createDataFrame([(1, "u", "x" * 500)], "page_id long, url string, html string")
     warc.write_archive(pages, f"{tmp_path}/w", segment_chars=100)
@@ -118,3 +134,39 @@ def test_malformed_and_hidden_markup():
     rng = random.Random(4)  # made-up broken markup
     for _ in range(3000):
         main_text.extract("".join(rng.choices(["<", ">", "<!", "<![", "[", "]]>", "--", "&#x", "<a ", "</p", "<p>", "text", '"', "'", "=", "/", "<?", "<script>", "<main>"], k=25)))
+
+
+def plain_verdicts(urls, listed, min_support, min_confidence):
+    """Every combination of tokens is tried against all listed URLs; the surest one that a URL has decides."""
+    says, labelled = {}, [(set(tokens), listed[i]) for i, tokens in enumerate(urls) if i in listed]
+    for combination in {c for tokens, _ in labelled for k in range(1, len(tokens) + 1) for c in combinations(sorted(tokens), k)}:
+        verdicts = Counter(v for tokens, v in labelled if tokens.issuperset(combination))
+        for verdict, n in verdicts.items():
+            if n >= min_support * len(labelled) and n >= min_confidence * sum(verdicts.values()):
+                says[combination] = max(says.get(combination, (0,)), (n / sum(verdicts.values()), n / len(labelled), verdict))
+    return [max((s for c, s in says.items() if set(c) <= set(tokens)), default=(0, 0, "allow"))[2] for tokens in urls]
+
+
+def test_mined_rules_judge_like_all_combinations(spark):
+    rng = random.Random(8)
+    paths = [rng.sample("abcdefg", rng.randint(0, 5)) for _ in range(400)]
+    hosts = [rng.choice(["s.net", "t.org", "u.com"]) for _ in paths]
+    rules = {f"{h}/{p}/": v for h, p, v in [("net", "a", "block"), ("net", "b", "allow"), ("org", "a", "allow"), ("org", "c", "block")]}
+    rows = [(i, f"http://{h}/{'/'.join(p)}/") for i, (h, p) in enumerate(zip(hosts, paths))]
+    out = sorted(url_rules.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).collect())
+    tokens = [[f"host={h}", f"host={h[2:]}", *(f"path={p}" for p in parts)] for h, parts in zip(hosts, paths)]
+    expected = plain_verdicts(tokens, {r.page_id: r.verdict for r in out if r.rule}, url_rules.MIN_SUPPORT, url_rules.MIN_CONFIDENCE)
+    assert [r.verdict for r in out if not r.rule] == [v for r, v in zip(out, expected) if not r.rule]
+    assert len({r.verdict for r in out if not r.rule}) == 2
+
+
+def test_many_shared_parts_stay_cheap(spark):
+    shared = "/".join(f"part{i}" for i in range(16))
+    rows = [(i, f"http://h{i}.{'net' if i % 2 else 'org'}/{'fr/' if i % 4 == 0 else ''}{shared}/{i}") for i in range(200)]
+    start = time.time()
+    out = url_rules.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), RULES).collect()
+    assert len(out) == 200 and time.time() - start < 60
+
+
+def test_no_urls_at_all(spark):
+    assert url_rules.judge_urls(spark.createDataFrame([], "page_id long, url string"), RULES).collect() == []
