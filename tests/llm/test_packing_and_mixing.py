@@ -117,3 +117,20 @@ def test_mix_reaches_targets_and_repeats(spark):
     texts = [len((r.text or "").split()) for r in mixing.taken_texts(mixing.mix(docs)).collect()]
     assert sum(texts) == sum(r.taken for found in by_source.values() for r in found)
     assert mixing.mix(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("most", [2, 1.2])
+def test_many_sources_get_the_plan_of_few(spark, monkeypatch, most):
+    sizes = [0, 5000, 5000, *(k * k % 977 for k in range(1, 90)), 640, 640, 640]
+    rows = [(f"s{k:03}" if k else None, n, k * 700) for k, n in enumerate(sizes)]
+    totals = spark.createDataFrame(rows, "_source string, n long, rows long")
+    few = mixing._plan_few(totals.collect(), (5, 2, 1), 1.5, most)
+    many = sorted(mixing._plan_many(totals.repartition(7), (5, 2, 1), 1.5, most).collect(), key=lambda r: r["_k"])
+    assert [r[:3] + r[4:] for r in few] == [tuple(r)[:3] + tuple(r)[4:] for r in many]
+    assert [r["target"] for r in many] == pytest.approx([r[3] for r in few])
+
+    docs = spark.createDataFrame([(k, f"s{k % 5}" if k % 5 else None, "w " * (k % 40)) for k in range(400)], "doc_id long, source string, text string")
+    taken = lambda: sorted((r.doc_id, r.taken) for r in mixing.mix(docs, most=most).collect())
+    expected = taken()
+    monkeypatch.setattr(mixing, "DRIVER_SOURCES", 2)
+    assert taken() == expected
