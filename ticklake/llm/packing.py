@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ticklake.llm.components import stored
 from ticklake.llm.running import with_running_start
+from ticklake.llm.slices import in_slices
 from ticklake.llm.tokens import encoder, vocabulary_path
 
 SEQUENCE_TOKENS = 2048
@@ -31,7 +32,7 @@ def pieces(docs: DataFrame, capacity: int, vocabulary: str, id_column: str = "do
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             row, numbers = [], []
             for k, value in enumerate(batch.column("text")):
                 ids = encoder(vocabulary).encode(value.as_py() or "") + END

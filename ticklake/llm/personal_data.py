@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticklake.llm.slices import in_slices
+
 #: Kinds in their order of precedence where two spans start together.
 KINDS = ("email", "ip", "card", "phone", "login", "account", "secret")
 SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -100,7 +102,7 @@ def redact(text: str, spans: list[tuple[str, int, int]]) -> str:
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         texts = batch.column("text").to_pylist()
         spans = [find_spans(t) if t else [] for t in texts]
         redacted = [t and redact(t, s) for t, s in zip(texts, spans)]

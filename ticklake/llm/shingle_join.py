@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from ticklake.llm.components import connected_components, stored
 from ticklake.llm.membership import with_possible_members
+from ticklake.llm.slices import in_slices
 from ticklake.llm.words import ASCII_UPPER, let, words_of
 
 GROUPS = 128
@@ -57,7 +58,7 @@ def group_count(size: int) -> int:
 
 def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each set: its size, a digest, its block keys and its counts by group."""
-    for batch in batches:
+    for batch in in_slices(batches):
         sets = batch.column(1)
         flat, ends = sets.flatten().to_numpy(zero_copy_only=False), sets.offsets.to_numpy()
         ends = ends - ends[0]
