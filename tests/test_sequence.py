@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from ticklake.operators import sequence
 from ticklake.operators.sequence import previous_value, volume_average
 
 
@@ -76,3 +77,25 @@ def test_long_runs_of_equal_volumes_across_ranges(spark, still):
     df = spark.createDataFrame(rows, "tick_id bigint, symbol string, event_time timestamp, price double, volume bigint")
     got = {r.tick_id: r.avg_volume for r in volume_average(df, range_rows=200, warmup=50).collect()}
     assert got == {i: found[0][1] for i, found in brute_force(rows).items()}
+
+
+def test_python_gets_a_long_range_in_batches(spark, monkeypatch):
+    t0 = dt.datetime(2026, 3, 2, 14, 30)
+    rows = [(i, s, t0 + dt.timedelta(milliseconds=i), 100.0 + i % 7, i * 37 % 500) for i in range(900) for s in ("A", "B", None)]
+    df = spark.createDataFrame(rows, "tick_id bigint, symbol string, event_time timestamp, price double, volume bigint")
+    averages = sequence._averages
+
+    def few_at_a_time(volumes, state, alpha):
+        assert len(volumes) <= 50, "a whole range was handed over at once"
+        return averages(volumes, state, alpha)
+
+    monkeypatch.setattr(sequence, "_averages", few_at_a_time)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    try:
+        got = {(r.symbol, r.tick_id): (r.prev_price, r.avg_volume) for r in volume_average(df).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    expected = {}
+    for symbol in ("A", "B", None):
+        expected |= {(symbol, i): found[0] for i, found in brute_force([r for r in rows if r[1] == symbol]).items()}
+    assert got == expected

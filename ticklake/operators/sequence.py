@@ -27,9 +27,12 @@ the result is always that of the sequential definition.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -127,18 +130,6 @@ def previous_value(
     )
 
 
-def _ema_schema(df: DataFrame, key: str) -> T.StructType:
-    fields = [T.StructField(f.name, f.dataType, True) for f in df.schema.fields if f.name != "_warm"]
-    extra = [
-        T.StructField("prev_price", T.DoubleType()),
-        T.StructField("avg_volume", T.DoubleType()),
-        T.StructField("_summary", T.BooleanType()),
-        T.StructField("_start", T.DoubleType()),
-        T.StructField("_end", T.DoubleType()),
-    ]
-    return T.StructType(fields + extra)
-
-
 def _averages(volumes: list[float], state: float, alpha: float) -> list[float]:
     """The average each volume is compared with, and last the one stored at the end; nan: none stored yet."""
     seen = []
@@ -149,58 +140,54 @@ def _averages(volumes: list[float], state: float, alpha: float) -> list[float]:
     return [*seen, state]
 
 
-def _ema_function(key: str, price: str, volume: str, alpha: float, schema: T.StructType):
-    names = [f.name for f in schema.fields]
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_pos", kind="stable").reset_index(drop=True)
-        warm = pdf["_warm"].to_numpy(dtype=bool)
-        if warm.all():
-            return pd.DataFrame(columns=names)
-        first_live = int(np.argmin(warm))
-        volumes = pdf[volume].astype("float64").tolist()
-        warmed = _averages(volumes[:first_live], math.nan, alpha)
-        live = _averages(volumes[first_live:], warmed[-1], alpha)
-        out = pdf.assign(
-            prev_price=pdf[price].astype("float64").shift(1),
-            avg_volume=warmed[:-1] + live[:-1],
-            _summary=False,
-            _start=math.nan,
-            _end=math.nan,
-        )
-        out = out[~warm].drop(columns=["_warm"])
-        # One extra row carries the range's boundary states; its other columns
-        # repeat a real row so every column keeps its type.
-        summary = out.iloc[[0]].copy()
-        summary["_summary"] = True
-        summary["_start"] = warmed[-1]
-        summary["_end"] = live[-1]
-        return pd.concat([out, summary], ignore_index=True)[names]
+def _average_function(volume: str, alpha: float, names: list[str]):
+    """Append ``avg_volume`` to rows that arrive range by range in ``_pos`` order, and drop the warm-up rows.
 
-    return run
+    A range starts from its ``_seed``. Its state is carried from one Arrow batch to the next, so memory holds a batch,
+    however long the range is.
+    """
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state, last_range, last_pos = math.nan, -1, -1
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            ranges, pos = batch.column("_range").to_numpy(), batch.column("_pos").to_numpy()
+            # Within a range the ranks have no gap, and a range of another key starts at a lower rank.
+            starts = np.flatnonzero((np.diff(ranges, prepend=last_range) != 0) | (np.diff(pos, prepend=last_pos) != 1)).tolist()
+            last_range, last_pos = ranges[-1], pos[-1]
+            volumes = batch.column(volume).cast(pa.float64(), safe=False).to_numpy(zero_copy_only=False).tolist()
+            seeds = batch.column("_seed").to_numpy(zero_copy_only=False)
+            *seen, state = _averages(volumes[: starts[0] if starts else None], state, alpha)
+            for start, end in pairwise([*starts, len(volumes)]):
+                *more, state = _averages(volumes[start:end], float(seeds[start]), alpha)
+                seen += more
+            columns = [*(batch.column(n) for n in names), pa.array(seen, pa.float64(), from_pandas=True)]
+            live = pc.invert(batch.column("_warm"))
+            yield pa.RecordBatch.from_arrays(columns, names=[*names, "avg_volume"]).filter(live)
 
-def _resume_function(volume: str, alpha: float):
-    """Run one range again from the state in ``_prior_end``."""
+    return run
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_summary", "_pos"], kind="stable").reset_index(drop=True)
-        state = float(pdf["_prior_end"].iloc[0])
-        live = _averages(pdf[volume].astype("float64").tolist()[:-1], state, alpha)
-        pdf["avg_volume"] = [*live[:-1], math.nan]
-        pdf.loc[len(pdf) - 1, ["_start", "_end"]] = [state, live[-1]]
-        return pdf.drop(columns=["_prior_end"])
 
-    return run
+def _with_averages(ranged: DataFrame, key: str, volume: str, alpha: float) -> DataFrame:
+    """``avg_volume`` of each range's rows, from rows with ``_range``, ``_pos``, ``_warm`` and ``_seed``, partitioned by range."""
+    kept = [f for f in ranged.schema.fields if f.name not in ("_warm", "_seed")]
+    schema = T.StructType([*(T.StructField(f.name, f.dataType) for f in kept), T.StructField("avg_volume", T.DoubleType())])
+    in_order = ranged.sortWithinPartitions(key, "_range", "_pos")
+    return in_order.mapInArrow(_average_function(volume, alpha, [f.name for f in kept]), schema)
 
 
-def _scan(df: DataFrame, key: str, price: str, volume: str, alpha: float, range_rows: int, warmup: int,
-          order: tuple[str, ...] = ORDER):
-    positioned = with_positions(df, key=key, order=order)
-    ranged = with_ranges(positioned, range_rows=range_rows, warmup=warmup)
-    schema = _ema_schema(ranged, key)
-    fn = _ema_function(key, price, volume, alpha, schema)
-    return ranged.groupBy(key, "_range").applyInPandas(fn, schema)
+def _wrong_starts(scanned: DataFrame, key: str, volume: str, alpha: float, range_rows: int) -> DataFrame:
+    """Ranges (``_k``, ``_r``) whose first average doesn't follow from their predecessor's end state, ``_seed``."""
+    place = F.col("_pos") % range_rows
+    number = F.col(volume).cast("double")
+    number = F.when(~F.isnan(number), number)
+    stored = F.lit(1.0 - alpha) * F.col("avg_volume") + F.lit(alpha) * number
+    edges = scanned.where((place == 0) | (place == range_rows - 1))
+    edges = edges.withColumn("_seed", F.lag(stored).over(Window.partitionBy(key).orderBy("_pos")))
+    right = F.when(F.col("_seed") != 0, F.col("_seed")).otherwise(number)
+    wrong = edges.where((place == 0) & (F.col("_pos") > 0) & ~F.col("avg_volume").eqNullSafe(right))
+    return wrong.select(F.col(key).alias("_k"), F.col("_range").alias("_r"), "_seed")
 
 
 def volume_average(
@@ -222,20 +209,22 @@ def volume_average(
     it is 0; the row sees ``a``, then ``(1 - alpha) * a + alpha * volume`` is
     stored. Symbols are cut into ranges of ``range_rows``, each started from
     ``warmup`` earlier rows and run again where that start was not exact, so
-    the result equals the sequential recurrence and no task holds more than a range. ``position`` names a column for
+    the result equals the sequential recurrence and Python holds no more than an Arrow batch. ``position`` names a column for
     each row's rank within its symbol, from 0.
     """
     ensure_checkpoint_dir(ticks.sparkSession)
-    scanned = _scan(ticks, key, price, volume, alpha, range_rows, warmup, order).checkpoint(eager=True)
-    prior_end = F.lag("_end").over(Window.partitionBy(key).orderBy("_range"))
+    ranged = with_ranges(with_positions(ticks, key=key, order=order), range_rows=range_rows, warmup=warmup)
+    before = F.lag(F.col(price).cast("double")).over(Window.partitionBy(key, "_range").orderBy("_pos"))
+    ranged = ranged.repartition(key, "_range").withColumns({"prev_price": before, "_seed": F.lit(None).cast("double")})
+    scanned = _with_averages(ranged, key, volume, alpha).checkpoint(eager=True)
     while True:
-        summary = scanned.where("_summary").select(F.col(key).alias("_k"), F.col("_range").alias("_r"), "_start", prior_end.alias("_prior_end"))
-        broken = summary.where((F.col("_r") > 0) & ~F.col("_start").eqNullSafe(F.col("_prior_end"))).drop("_start").checkpoint(eager=True)
+        broken = _wrong_starts(scanned, key, volume, alpha, range_rows).checkpoint(eager=True)
         if broken.isEmpty():
-            rows = scanned.where("NOT _summary").drop("_range", "_summary", "_start", "_end")
+            rows = scanned.drop("_range")
             return rows.withColumnRenamed("_pos", position) if position else rows.drop("_pos")
         same = F.col(key).eqNullSafe(F.col("_k")) & (F.col("_range") == F.col("_r"))
-        again = scanned.join(broken, same).drop("_k", "_r").groupBy(key, "_range").applyInPandas(_resume_function(volume, alpha), scanned.schema)
+        again = scanned.drop("avg_volume").join(broken, same).drop("_k", "_r").withColumn("_warm", F.lit(False))
+        again = _with_averages(again.repartition(key, "_range"), key, volume, alpha)
         scanned = scanned.join(broken, same, "left_anti").unionByName(again).checkpoint(eager=True)
 
 
