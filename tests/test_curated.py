@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ticklake.plans import curated_build
 from ticklake.plans import landed as landed_jobs
 from ticklake.session import run_folder
-from ticklake.sources import landing, tables
+from ticklake.sources import landing, tables, warehouse
 
 
 def _counts(spark, root):
@@ -195,3 +195,25 @@ def test_sql_over_the_curated_tables(spark, small_dir):
     assert sum(r.symbols for r in rows) == len(summary)
     held = {(r.trade_date, r.symbol) for r in summary}
     assert sum(r.alerts or 0 for r in rows) == sum((a.trade_date, a.symbol) in held for a in alerts)
+
+
+def test_small_tables_of_many_folders_are_written_by_all_cores(spark):
+    rows = spark.range(400).select(F.col("id").alias("n"), (F.col("id") % 40).alias("folder"))
+    path = run_folder(spark, "test-folders")
+    # Made-up rows with text that doesn't compress, about a third of a megabyte.
+    rows = rows.withColumn("text", F.array_join(F.transform(F.sequence(F.lit(1), F.lit(12)), lambda k: F.sha2(F.concat("n", k).cast("string"), 256)), ""))
+    warehouse.write_table(rows, path, partition_by=("folder",))
+    files = spark.read.parquet(path).select(F.regexp_extract(F.col("_metadata.file_name"), r"^part-(\d+)", 1).alias("task"), "folder").distinct()
+    assert files.count() == 40
+    assert files.select("task").distinct().count() > 1
+
+
+def test_folders_are_listed_in_few_tasks(spark):
+    rows = spark.range(40).select(F.col("id").alias("n"), F.col("id").alias("folder"))
+    path = run_folder(spark, "test-listing")
+    warehouse.write_table(rows, path, partition_by=("folder",))
+    spark.sparkContext.setJobGroup("listing", "list the folders")
+    assert warehouse.read_table(spark, path, rows.schema, ("n", "folder")).count() == 40
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert max(tracker.getStageInfo(s).numTasks for s in stages) <= 4 * spark.sparkContext.defaultParallelism
