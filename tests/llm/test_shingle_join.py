@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from ticklake.llm import shingle_join
 from ticklake.llm.components import connected_components
@@ -80,6 +81,20 @@ def test_long_unrelated_texts_are_pruned():
     assert found == {(0, 180), (180, 0)}
 
 
+def test_texts_with_a_common_passage_below_the_threshold_are_no_candidates():
+    rng = np.random.default_rng(2)
+    fresh = lambda n: rng.integers(-(2**63), 2**63, n)
+    passage = fresh(270)
+    sets = [np.concatenate([passage, fresh(110)]) for _ in range(60)]
+    sets.append(np.concatenate([sets[0][:360], fresh(20)]))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(61)), pa.array([s.tolist() for s in sets])], names=["key", "shingles"])
+    points = pa.Table.from_batches(shingle_join._points([batch]))
+    tile = points.append_column("side", pa.array([0] * 61)).append_column("rank", points["key"]).append_column("part", points["key"])
+    pairs = shingle_join._search(75, quick=False)(tile)
+    node = points["node"].to_pylist()
+    assert {frozenset(p) for p in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist())} == {frozenset((node[0], node[60]))}
+
+
 def test_one_of_each_with_odd_rows(spark):
     rows = [(5, "one two three four five six", "x"), (3, "one two three four five six", None), (None, "lonely text", "y"), (9, None, "z"), (9, None, "z")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id string")

@@ -8,8 +8,8 @@ sets reaches a threshold; the join returns the connected components of those lin
    smaller counts over all groups, which bounds their similarity from above. Longer sets have more groups.
 3. Points meet in blocks, one for each of a set's 24 smallest shingle hashes. Two sets of similarity s share none of
    those with a chance below ``(1 - s) ** 24``: under 4e-15 at 0.75, the order of a hash collision.
-4. In a block, an R-tree over the points finds the pairs whose bound reaches the threshold. Large blocks are dealt out
-   as tiles of bounded size.
+4. In a block, an R-tree over the points finds the pairs whose bound reaches the threshold. A bitmap of each set, eight
+   times as fine as its groups, then rules out most pairs below it. Large blocks are dealt out as tiles of bounded size.
 5. Surviving pairs are verified on the whole sets.
 
 Quick passes come first: they take one partner for each point, and compare a chunk of a large block with itself and its
@@ -34,7 +34,7 @@ from ticklake.llm.words import ASCII_UPPER, let, words_of
 
 GROUPS = 128
 BLOCK_KEYS = 24
-TILE_ROWS = 2048
+TILE_ROWS = 4096
 LEAF = 32
 #: Block keys used by each pass, and whether it is a quick one.
 PASSES = ((4, True), (BLOCK_KEYS, True), (BLOCK_KEYS, False))
@@ -56,8 +56,15 @@ def group_count(size: int) -> int:
     return groups
 
 
+def bitmap(hashes: np.ndarray, groups: int) -> bytes:
+    """A bit for each eighth of a group: whether any of the hashes falls there."""
+    bits = np.zeros(8 * groups, bool)
+    bits[hashes & (8 * groups - 1)] = True
+    return np.packbits(bits).tobytes()
+
+
 def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each set: its size, a digest, its block keys and its counts by group."""
+    """For each set: its size, a digest, its block keys, its counts by group and its bitmap."""
     for batch in in_slices(batches):
         sets = batch.column(1)
         flat, ends = sets.flatten().to_numpy(zero_copy_only=False), sets.offsets.to_numpy()
@@ -68,11 +75,11 @@ def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             groups = group_count(len(s))
             # One byte each: hashes spread evenly, so no group comes near 255.
             counts = np.bincount(s & (groups - 1), minlength=groups).astype("u1")
-            rows.append((len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(), s[:BLOCK_KEYS], counts.tobytes()))
-        size, node, keys, counts = zip(*rows) if rows else ((), (), (), ())
+            rows.append((len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(), s[:BLOCK_KEYS], counts.tobytes(), bitmap(s, groups)))
+        size, node, keys, counts, bits = zip(*rows) if rows else ((), (), (), (), ())
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(size, pa.int64()), pa.array(node, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(counts, pa.binary())],
-            names=["key", "size", "node", "keys", "counts"],
+            [batch.column(0), pa.array(size, pa.int64()), pa.array(node, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(counts, pa.binary()), pa.array(bits, pa.binary())],
+            names=["key", "size", "node", "keys", "counts", "bits"],
         )
 
 
@@ -109,15 +116,45 @@ class CountTree:
             yield other.order[own], self.order[found], bound
 
 
-def _near_pairs(counts: list[bytes], sizes: np.ndarray, left: np.ndarray, right: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Indices of right points, of left points, and their bounds. Two points are compared by the groups of the smaller one."""
+class Bitmaps:
+    """Bitmaps of sets, folded to one width in bytes, and how many shingles of each set share a bit with another one."""
+
+    def __init__(self, stored: list[bytes], sizes: np.ndarray, width: int):
+        fold = lambda bits: np.bitwise_or.reduce(np.frombuffer(bits, "u8").reshape(-1, width // 8))
+        self.bits = np.array([fold(bits) for bits in stored], "u8").reshape(-1, width // 8)
+        self.sizes, self.spare = sizes, sizes - np.bitwise_count(self.bits).sum(1, dtype=np.int64)
+
+    def lower(self, bound: np.ndarray, i: np.ndarray, other: Bitmaps, j: np.ndarray, percent: int) -> None:
+        """Lower the matrix of bounds between sets i and the other's sets j to what their bits allow (0: below the threshold).
+
+        A bit that only one of two sets has stands for a shingle that the other one lacks.
+        """
+        for row, k in zip(bound, i):
+            near = np.flatnonzero(row)
+            to = j[near]
+            shared = np.bitwise_count(self.bits[k] & other.bits[to]).sum(1, dtype=np.int64) + np.minimum(self.spare[k], other.spare[to])
+            total = self.sizes[k] + other.sizes[to]
+            row[near] = np.where((100 + percent) * shared >= percent * total, np.minimum(row[near], shared / np.maximum(total - shared, 1)), 0.0)
+
+
+def _near_pairs(
+    counts: list[bytes], sizes: np.ndarray, left: np.ndarray, right: np.ndarray, percent: int, bits: list[bytes] | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Indices of right points, of left points, and their bounds. Two points are compared by the groups of the smaller one.
+
+    Bitmaps, if given, sharpen the bounds.
+    """
     groups = np.array([len(c) for c in counts])
     for width in np.unique(groups):
         x, y = left[groups[left] >= width], right[groups[right] >= width]
         fold = lambda stored: np.frombuffer(stored, "u1").reshape(-1, width).sum(0, dtype="i4")
         folded = lambda which: np.array([fold(counts[k]) for k in which], "i4").reshape(-1, width)
         tree, other = CountTree(folded(x), sizes[x]), CountTree(folded(y), sizes[y])
+        if bits is not None:
+            marks, other_marks = (Bitmaps([bits[k] for k in which], sizes[which], int(width)) for which in (x, y))
         for i, j, bound in tree.pairs(other, percent):
+            if bits is not None:
+                other_marks.lower(bound, i, marks, j, percent)
             i, j = y[i], x[j]
             finer = (groups[i] > width)[:, None] & (groups[j] > width)[None, :]
             yield i, j, np.where(finer, 0.0, bound)
@@ -130,7 +167,7 @@ def _search(percent: int, quick: bool):
         sizes, side, rank, part = (tile[c].to_numpy() for c in ("size", "side", "rank", "part"))
         left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
         out = [(np.array([], int), np.array([], int), np.array([], float))]
-        for i, j, bound in _near_pairs(tile["counts"].to_pylist(), sizes, left, right, percent):
+        for i, j, bound in _near_pairs(tile["counts"].to_pylist(), sizes, left, right, percent, tile["bits"].to_pylist()):
             bound = np.where(part[i][:, None] == part[j][None, :], 0.0, bound)
             if not quick and not side.any():  # one chunk with itself: each pair once
                 bound = np.where(rank[j][None, :] < rank[i][:, None], bound, 0.0)
@@ -149,6 +186,16 @@ def _search(percent: int, quick: bool):
     return search
 
 
+def _shared_keys(nodes: DataFrame) -> DataFrame:
+    """Rows ``(node, place, block)``: the block keys that several sets have, with their place among the set's keys.
+
+    Most shingles occur in one text only, so few keys remain.
+    """
+    keys = nodes.select("node", F.posexplode("keys").alias("place", "block"))
+    shared = keys.groupBy("block").agg(F.count("*").alias("n")).where("n > 1").select("block")
+    return keys.join(shared, "block", "left_semi").select("node", "place", "block")
+
+
 def _tiles(entries: DataFrame, quick: bool) -> DataFrame:
     """Rows ``(tile, side, node, part)`` of entries ``(node, part, block)``: blocks in which several components meet.
 
@@ -179,22 +226,23 @@ def similar_components(docs: DataFrame, percent: int = 75, width: int = 5, id_co
     texts = docs.select(F.struct(F.col(id_column).alias("id"), F.xxhash64(F.col(text)).alias("mark")).alias("key"), F.col(text).alias("text"))
     key_type = texts.schema["key"].dataType.simpleString()
     hashed = texts.select("key", shingles(F.col("text"), width).alias("shingles"))
-    points = stored(hashed.mapInArrow(_points, f"key {key_type}, size long, node binary, keys array<long>, counts binary"), "points")
+    points = stored(hashed.mapInArrow(_points, f"key {key_type}, size long, node binary, keys array<long>, counts binary, bits binary"), "points")
 
     sets = points.where("size > 0")
     first_ids = sets.groupBy("node").agg(F.min("key.id").alias("first_id"))
-    nodes = sets.select("node", "size", "keys", "counts").dropDuplicates(["node"])
+    nodes = sets.select("node", "size", "keys", "counts", "bits").dropDuplicates(["node"])
     nodes = stored(nodes.withColumn("rank", F.xxhash64("node")), "nodes")
+    shared_keys = stored(_shared_keys(nodes), "keys")
+    points_of = nodes.join(shared_keys.select("node").distinct(), "node", "left_semi").select("node", "rank", "size", "counts", "bits")
+    points_of = stored(points_of, "sharing")
 
     parts = links = checked = full = None
     for keys, quick in PASSES:
-        entries = nodes.select("node", "rank", F.slice("keys", 1, keys).alias("keys"))
-        if parts is None:
-            entries = entries.withColumn("part", F.col("rank"))
-        else:
-            entries = entries.join(parts, "node", "left").withColumn("part", F.xxhash64(F.coalesce("root", "node")))
-        tiles = _tiles(entries.select("node", "part", F.explode("keys").alias("block")), quick)
-        points_of = nodes.select("node", "rank", "size", "counts")
+        entries = shared_keys.where(F.col("place") < keys)
+        if parts is not None:
+            entries = entries.join(parts, "node", "left")
+        root = F.col("node") if parts is None else F.coalesce("root", "node")
+        tiles = _tiles(entries.select("node", F.xxhash64(root).alias("part"), "block"), quick)
         pairs = tiles.join(points_of, "node").groupBy("tile").applyInArrow(_search(percent, quick), "a binary, b binary, bound double")
         if quick:
             pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("bound", "b")).alias("b"))
