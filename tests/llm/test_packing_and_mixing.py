@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from ticklake.llm import mixing, packing
 from ticklake.llm.running import with_running_start
-from ticklake.llm.tokens import encoder, vocabulary_path
+from ticklake.llm.tokens import Encoder, encoder, vocabulary_path
 
 PIECES = ["a", "don't", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", " ", "　", "!", "é", "\U0001f600", "12", "<|endoftext|>", "Word", "​"]
 
@@ -27,6 +27,12 @@ def test_ids_equal_the_tokenizer_on_the_whole_text(text):
     assert np.frombuffer(encoder(vocabulary_path()).encode(text), "<u4").tolist() == ids
 
 
+def test_a_word_is_remembered_without_its_punctuation():
+    fresh = Encoder(vocabulary_path())
+    fresh.encode("one word.")
+    assert " word" in fresh
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.dictionaries(st.integers(1, 50), st.integers(1, 9), min_size=1))
 def test_plans_use_every_piece_once_and_waste_little(counts):

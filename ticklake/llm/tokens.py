@@ -54,8 +54,10 @@ class Encoder(dict):
 
     def merged(self, piece: str) -> bytes:
         """The ids of a Latin word: its bytes merged without the tokenizer's outer steps, which take most of its time."""
-        parts = [part.encode().decode("latin-1").translate(MARKS) for part in PARTS.findall(piece)]
-        return array("I", [token.id for part in parts for token in self.model.tokenize(part)]).tobytes()
+        plain = piece[0] == " " and piece.isascii() and piece[1:].isalpha()  # as most words: surely one part
+        if not plain and len(parts := PARTS.findall(piece)) > 1:
+            return b"".join([self[part] for part in parts])  # words recur beside other punctuation
+        return array("I", [token.id for token in self.model.tokenize(piece.encode().decode("latin-1").translate(MARKS))]).tobytes()
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
