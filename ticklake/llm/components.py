@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.session import ensure_checkpoint_dir, run_folder
+from ticklake.session import ensure_checkpoint_dir, run_folder, small_footprint
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -14,7 +14,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later steps then start from files that every executor reaches, whatever executors are lost.
     """
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    with small_footprint(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
