@@ -1,8 +1,40 @@
-"""How many rows stored results hand to Python at once."""
+"""What stored results leave on disk, and how many rows they hand to Python at once."""
+
+import time
+from glob import glob
 
 import pyarrow as pa
+from pyspark.sql import functions as F
+
+from ticklake.llm.components import connected_components, stored
+
+
+def shuffle_files(spark) -> set[str]:
+    return set(glob(f"{spark.conf.get('spark.local.dir')}/blockmgr-*/*/shuffle_*"))
+
+
+def left_behind(spark, before: set[str]) -> set[str]:
+    """New shuffle files that are still there after a while; Spark deletes files in the background."""
+    for _ in range(50):
+        if not (new := shuffle_files(spark) - before):
+            break
+        time.sleep(0.2)
+    return new
+
+
+def test_no_shuffle_files_stay_behind(spark):
+    counts = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    before = shuffle_files(spark)
+    counts.collect()
+    assert shuffle_files(spark) - before
 
-from ticklake.llm.components import stored
+    before = shuffle_files(spark)
+    assert stored(counts, "counts").count() == 7
+    links = spark.range(20).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    components = connected_components(links)
+    # Only the count above, outside the stored step, may keep its one shuffle.
+    assert len({f.rsplit("/", 1)[1].split("_")[1] for f in left_behind(spark, before)}) <= 1
+    assert {r["root"] for r in components.collect()} == {0}
 
 
 def test_python_gets_few_rows_at_a_time(spark):

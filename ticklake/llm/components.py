@@ -28,18 +28,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(links.sparkSession)
     state = lambda e: e.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    before, now = None, state(edges)
-    while now != before:
-        both = edges.union(edges.select("b", "a"))
-        low = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        hung = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        low = hung.groupBy("a").agg(F.min("b").alias("low"))
-        edges = (
-            hung.join(low, "a")
-            .select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
-            .select("e.*").where("a <> b").distinct().checkpoint()
-        )
-        before, now = now, state(edges)
+    with small_footprint(links.sparkSession):
+        edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+        before, now = None, state(edges)
+        while now != before:
+            both = edges.union(edges.select("b", "a"))
+            low = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
+            hung = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+            low = hung.groupBy("a").agg(F.min("b").alias("low"))
+            edges = (
+                hung.join(low, "a")
+                .select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
+                .select("e.*").where("a <> b").distinct().checkpoint()
+            )
+            before, now = now, state(edges)
     roots = edges.select(F.col("b").alias("node")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots.select("node", "node"))
